@@ -126,9 +126,10 @@ def realign(bars: DataFrame) -> DataFrame:
     counts = bars.groupBy("symbol").count()
     reference = counts.orderBy(F.desc("count"), F.asc("symbol")).limit(1).select("symbol")
     calendar = (bars.join(reference, "symbol", "left_semi")
-                .agg(F.collect_set("bar_date").alias("calendar")))
-    symbols = bars.select("symbol").distinct()
-    grid = (symbols.join(F.broadcast(calendar), how="cross")
+                .agg(F.collect_set("bar_date").alias("calendar"))
+                .withColumn("_all", F.lit(0)))
+    symbols = bars.select("symbol").distinct().withColumn("_all", F.lit(0))
+    grid = (symbols.join(F.broadcast(calendar), "_all")
             .select("symbol", F.explode("calendar").alias("bar_date")))
     return grid.join(bars.select("symbol", "bar_date", *BAR_COLS), ["symbol", "bar_date"], "left") \
         .select("symbol", "bar_date", *BAR_COLS)
