@@ -50,3 +50,26 @@ def positions(df: DataFrame, order_col: str, tiebreak_cols: list[str] | None = N
     return (ranged.join(offsets, [*group_cols, "_range"], "inner")
             .withColumn(out_col, (F.col("_offset") + F.row_number().over(within) - 1).cast("bigint"))
             .drop("_range", "_offset"))
+
+
+def sorted_index(df: DataFrame, order_cols: list[str], out_col: str = "index") -> DataFrame:
+    """Add a dense 0-based index in the order of ``order_cols`` (which must be a
+    total order) over the whole table.
+
+    A global sort range-partitions the rows (Spark samples the range bounds),
+    so partition ``p`` holds the ``p``-th range in order.  Rows are counted per
+    partition, the running counts give each partition's offset, and the row's
+    place inside its partition completes the index; no window ever sees more
+    than the small table of partition counts.
+    """
+    ordered = (df.orderBy(*order_cols)
+               .withColumn("_pid", F.spark_partition_id())
+               .withColumn("_mid", F.monotonically_increasing_id())
+               .persist())
+    counts = ordered.groupBy("_pid").agg(F.count(F.lit(1)).alias("_n"), F.min("_mid").alias("_first"))
+    before = Window.orderBy("_pid").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = counts.select("_pid", "_first",
+                            F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_offset"))
+    return (ordered.join(F.broadcast(offsets), "_pid")
+            .withColumn(out_col, (F.col("_offset") + F.col("_mid") - F.col("_first")).cast("bigint"))
+            .drop("_pid", "_mid", "_first", "_offset"))
