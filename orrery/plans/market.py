@@ -101,3 +101,90 @@ def export_symbol_csv_job(spark: SparkSession, data_dir: str, out_dir: str | Non
         F.count(F.lit(1)).cast("bigint").alias("n_rows"),
         F.min("Date").alias("first_date"),
         F.max("Date").alias("last_date"))
+
+
+DIRECTION_SPLIT_SEED = 42
+
+
+def direction_split(feats: DataFrame, seed: int = DIRECTION_SPLIT_SEED, test_share: float = 0.2) -> DataFrame:
+    """Adds ``part``: a seeded hash draw per ``(symbol, bar_date)`` puts about
+    ``test_share`` of the rows in 'test'.  The draw depends only on the key, so
+    it is fixed before any copying of rows and whatever the partitioning."""
+    from orrery.functions.columns import uniform
+
+    key = F.concat_ws("|", F.col("symbol"), F.col("bar_date").cast("string"))
+    return feats.withColumn("part", F.when(uniform(F.lit(f"{seed}:direction"), key) < test_share, "test")
+                            .otherwise("train"))
+
+
+def direction_tree(feats: DataFrame, max_depth: int = 5, min_leaf: int = 2) -> DataFrame:
+    """Fits a binary tree on the training rows and scores the test rows:
+    ``(symbol, bar_date, target, prediction, prob_up)``."""
+    from orrery.models import supervised as SV
+
+    data = SV.assemble(direction_split(feats), B.FEATURE_COLS).cache()
+    model = SV.fit_tree_classifier(data.where(F.col("part") == "train"), "target", max_depth, min_leaf)
+    scored = model.transform(data.where(F.col("part") == "test"))
+    return scored.select("symbol", "bar_date", "target", F.col("prediction").cast("double").alias("prediction"),
+                         SV.probability_of("prob", 1).alias("prob_up"))
+
+
+def direction_tree_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    feats = B.direction_features(clean_daily_bars(spark, data_dir))
+    return direction_tree(feats.select("symbol", "bar_date", *B.FEATURE_COLS, "target"))
+
+
+def direction_confidence_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Test accuracy of the direction tree with its Beta(k+1, n-k+1) posterior
+    and 95% equal-tailed interval."""
+    from orrery.functions.stats import beta_quantile
+    from orrery.operators.evaluation import beta_posterior
+
+    scored = direction_tree_job(spark, data_dir)
+    counts = scored.agg(F.count(F.lit(1)).cast("bigint").alias("n"),
+                        F.count_if(F.col("prediction") == F.col("target")).cast("bigint").alias("k"))
+    post = beta_posterior(counts)
+    return post.select(
+        "n", "k", (F.col("k") / F.col("n")).alias("accuracy"), "alpha", "beta",
+        F.col("mean").alias("post_mean"), F.col("sd").alias("post_sd"),
+        beta_quantile(F.lit(0.025), F.col("alpha"), F.col("beta")).alias("ci_low"),
+        beta_quantile(F.lit(0.975), F.col("alpha"), F.col("beta")).alias("ci_high"))
+
+
+BAR_ORDER = ["loaded_at", "source_file", "open", "high", "low", "close", "adj_close", "volume"]
+
+
+def merge_bar_reloads(bars: DataFrame, table_dir: str) -> DataFrame:
+    """Upsert landed bars into the bar table at ``table_dir`` one landing batch
+    (all rows loaded on one UTC date) at a time, in date order.
+
+    The newer load wins per ``(symbol, bar_date)`` (then the greater source
+    file, then the greater values, nulls lowest).  Merged batches are recorded
+    in a commit log next to the table, so a restart resumes after the last
+    one, and merging a batch again changes nothing.  The table is partitioned
+    by the bar's year, and a batch rewrites only the years it touches.
+    """
+    from orrery.functions.columns import nan_to_null, utc_date
+    from orrery.streaming import upsert as U
+
+    spark = bars.sparkSession
+    cleaned = bars.select("symbol", "bar_date", *[nan_to_null(c).alias(c) for c in B.PRICE_COLS],
+                          "volume", "source_file", "loaded_at") \
+        .withColumn("bar_year", F.year("bar_date")).withColumn("_batch", utc_date("loaded_at"))
+    log_dir = os.path.join(table_dir, "_merged_batches")
+    data_dir = os.path.join(table_dir, "bars")
+    done = {e["batch"] for e in U.read_log(spark, log_dir)}
+    batches = [r._batch for r in cleaned.select("_batch").distinct().orderBy("_batch").collect()]
+    for day in batches:
+        if str(day) in done:
+            continue
+        batch = cleaned.where(F.col("_batch") == F.lit(day)).drop("_batch")
+        U.upsert(spark, data_dir, batch, ["symbol", "bar_date"], BAR_ORDER, ["bar_year"])
+        U.append_log(spark, log_dir, [{"batch": str(day)}])
+    return (spark.read.parquet(data_dir)
+            .select("symbol", "bar_date", *B.BAR_COLS, "loaded_at"))
+
+
+def merge_bar_reloads_job(spark: SparkSession, data_dir: str, table_dir: str | None = None) -> DataFrame:
+    table_dir = table_dir or run_folder(spark, "merge_bar_reloads")
+    return merge_bar_reloads(read_table(spark, data_dir, "daily_bars"), table_dir)
