@@ -141,3 +141,39 @@ def tree_regressor_job(spark: SparkSession, data_dir: str) -> DataFrame:
 def lasso_regressor_job(spark: SparkSession, data_dir: str, alpha: float = 1.0) -> DataFrame:
     v = SV.with_vector(_with_target(_vectors(spark, data_dir))).where(F.col("label").isNotNull()).cache()
     return SV.coefficient_rows(spark, SV.fit_lasso(v, 2, alpha))
+
+
+def neighbor_affinities_job(spark: SparkSession, data_dir: str, perplexity: float = 30.0) -> DataFrame:
+    from orrery.models.tsne import neighbor_affinities
+
+    return neighbor_affinities(_vectors(spark, data_dir).select("vec_id", "features").cache(), perplexity)
+
+
+def _sample_points(spark, data_dir, seed: int = 0) -> DataFrame:
+    v = _vectors(spark, data_dir)
+    drawn = S.bootstrap_sample(v, "vec_id", seed).select("vec_id").distinct()
+    return v.join(drawn, "vec_id", "left_semi").select("vec_id", "features").cache()
+
+
+def tsne_layout_job(spark: SparkSession, data_dir: str, perplexity: float = 30.0, n_iter: int = 300,
+                    seed: int = 0) -> DataFrame:
+    """A 2-D t-SNE layout of a seeded 2% bootstrap sample of the digit vectors
+    (distinct rows): ``(vec_id, x, y)``."""
+    from orrery.models.tsne import neighbor_affinities, tsne_layout
+
+    sample = _sample_points(spark, data_dir, seed)
+    layout, _ = tsne_layout(neighbor_affinities(sample, perplexity), n_iter=n_iter, seed=seed)
+    return layout.select(F.col("id").alias("vec_id"), "x", "y")
+
+
+def reusable_embedding_job(spark: SparkSession, data_dir: str, perplexity: float = 30.0, n_iter: int = 300,
+                           seed: int = 0) -> DataFrame:
+    """Fit a layout on a sample, learn features -> coordinates with one regression
+    tree per coordinate, and place every digit vector: ``(vec_id, x, y)``.
+    Placing rows is a narrow map, so it scales with the table."""
+    layout = tsne_layout_job(spark, data_dir, perplexity, n_iter, seed)
+    sample = _vectors(spark, data_dir).join(layout, "vec_id").withColumn("y_", F.array("x", "y"))
+    models = SV.fit_tree_regressors(SV.with_vector(sample.drop("y").withColumnRenamed("y_", "target")), 2,
+                                    target="target")
+    placed = SV.predict_dims(models, SV.with_vector(_vectors(spark, data_dir)), ["vec_id"])
+    return placed.select("vec_id", F.col("pred")[0].alias("x"), F.col("pred")[1].alias("y"))
