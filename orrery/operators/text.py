@@ -193,9 +193,9 @@ def nearest_words(words: DataFrame, vocab: DataFrame, word_col: str = "word",
     The remaining words go to the next round; words still open after the
     widest band are compared with every token, which keeps the result exact.
     """
-    toks = vocab.select("token", F.length("token").alias("tlen")).cache()
+    toks = vocab.select("token", F.length("token").alias("tlen")).checkpoint(eager=True)
     pending = words.select(F.col(word_col).alias("word")).distinct() \
-        .withColumn("wlen", F.length("word"))
+        .withColumn("wlen", F.length("word")).checkpoint(eager=True)
     found = []
     for radius in radii:
         band = pending.withColumn("tlen", F.explode(F.sequence(
@@ -205,8 +205,8 @@ def nearest_words(words: DataFrame, vocab: DataFrame, word_col: str = "word",
                                                     "token")).alias("b")))
         done = best.where(F.col("b.d") <= radius).select(
             "word", F.col("b.token").alias("nearest"), F.col("b.d").cast("int").alias("distance"))
-        found.append(done)
-        pending = pending.join(done.select("word"), "word", "left_anti").cache()
+        found.append(done.checkpoint(eager=True))
+        pending = pending.join(done.select("word"), "word", "left_anti").checkpoint(eager=True)
     every = toks.select("token").withColumn("_all", F.lit(0))
     rest = (pending.withColumn("_all", F.lit(0)).join(every, "_all", "left")
             .groupBy("word").agg(F.min(F.when(F.col("token").isNotNull(), F.struct(

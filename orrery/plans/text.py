@@ -115,3 +115,33 @@ def ngram_cross_entropy_job(spark: SparkSession, data_dir: str, length: int = 10
         F.slice("tokens", i - length + 1, F.lit(length)).alias("ctx"),
         F.element_at("tokens", i + 1).alias("target")))).alias("e")).select("e.ctx", "e.target")
     return NG.backoff_cross_entropy(examples, counts, F.lit(float(vocab_size)), n)
+
+
+def generate_text_job(spark: SparkSession, data_dir: str, seed: int = 0, n: int = 3) -> DataFrame:
+    """Continue every prompt by sampling from the n-gram model: word prompts from
+    the word model after repair (as in repair_prompts), character prompts from a
+    character model with the context cut or padded to 100 characters.  Steps
+    default to 20 words or 150 characters.  ``text`` is the prompt followed by
+    the continuation, detokenised for words."""
+    docs = _docs(spark, data_dir)
+    prompts = read_table(spark, data_dir, "prompts").where(F.col("prompt").isNotNull()).cache()
+    vocab = T.word_vocabulary(docs).select("token").cache()
+    word_model = NG.ngram_model(T.doc_token_arrays(docs), n)
+    char_arrays = docs.where(F.col("text").isNotNull()).select(TX.chars("text").alias("tokens"))
+    char_model = NG.ngram_model(char_arrays, n)
+
+    words = prompts.where(F.col("unit") == "word").select(
+        "prompt_id", "prompt", F.coalesce("steps", F.lit(20)).alias("steps"),
+        TX.pad_context(TX.prompt_tokens("prompt"), 10).alias("context"))
+    repaired = repair_contexts(words.select("prompt_id", "context"), vocab).select("prompt_id", F.col("context").alias("ctx"))
+    word_state = words.select("prompt_id", "prompt", "steps").join(repaired, "prompt_id") \
+        .withColumn("gen", F.array().cast("array<string>"))
+    chars = prompts.where(F.col("unit") != "word").select(
+        "prompt_id", "prompt", F.coalesce("steps", F.lit(150)).alias("steps"),
+        TX.pad_context(TX.chars("prompt"), 100).alias("ctx")).withColumn("gen", F.array().cast("array<string>"))
+    word_out = NG.sample_steps(word_state, word_model, "steps", seed, n)
+    char_out = NG.sample_steps(chars, char_model, "steps", seed, n)
+    word_text = TX.detokenize(F.concat(TX.prompt_tokens("prompt"), F.col("gen")))
+    return (word_out.select("prompt_id", F.col("gen").alias("tokens"), word_text.alias("text"))
+            .unionByName(char_out.select("prompt_id", F.col("gen").alias("tokens"),
+                                         F.concat(F.col("prompt"), F.array_join("gen", "")).alias("text"))))

@@ -177,3 +177,18 @@ def reusable_embedding_job(spark: SparkSession, data_dir: str, perplexity: float
                                     target="target")
     placed = SV.predict_dims(models, SV.with_vector(_vectors(spark, data_dir)), ["vec_id"])
     return placed.select("vec_id", F.col("pred")[0].alias("x"), F.col("pred")[1].alias("y"))
+
+
+def linear_svr_job(spark: SparkSession, data_dir: str, c: float = 1.0, epsilon: float = 0.1) -> DataFrame:
+    """Linear SVR per target dimension on the labelled rows: ``(dim, term, coef)``,
+    term -1 being the intercept."""
+    from orrery.models.svr import fit_linear_svr_many, problem_rows
+
+    v = _with_target(_vectors(spark, data_dir)).where(F.col("label").isNotNull())
+    rows = problem_rows(v, "features", "y", F.array(F.lit(1.0), F.lit(1.0)))
+    theta = fit_linear_svr_many(rows, [c, c], [epsilon, epsilon], [0, 1])
+    out = []
+    for d in range(2):
+        out.append((d, -1, float(theta[d, -1])))
+        out.extend((d, i, float(val)) for i, val in enumerate(theta[d, :-1]))
+    return spark.createDataFrame(out, "dim int, term int, coef double")
