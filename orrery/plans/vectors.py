@@ -192,3 +192,139 @@ def linear_svr_job(spark: SparkSession, data_dir: str, c: float = 1.0, epsilon:
         out.append((d, -1, float(theta[d, -1])))
         out.extend((d, i, float(val)) for i, val in enumerate(theta[d, :-1]))
     return spark.createDataFrame(out, "dim int, term int, coef double")
+
+
+def holdout_neighbors(v: DataFrame, splits: DataFrame, k: int, list_size: int = 40) -> DataFrame:
+    """For every trial and test row, its ``k`` nearest training rows:
+    ``(trial, query_id, neighbor_id, distance, y, _r)`` with ``_r`` the rank.
+
+    Every row's ``list_size`` nearest rows are found once; a test row's nearest
+    training rows are the first training rows of that list.  Rows whose list
+    holds fewer than ``k`` training rows in some trial are searched again
+    exactly against that trial's training rows."""
+    n = v.count()
+    size = min(list_size, max(1, n - 1))
+    lists = NB.knn(v, v, size).cache()
+    test = splits.where(F.col("part") == "test").select("trial", F.col("vec_id").alias("query_id"))
+    train_ids = splits.where(F.col("part") == "train").select("trial", F.col("vec_id").alias("neighbor_id"))
+    cand = test.join(lists, "query_id").join(train_ids, ["trial", "neighbor_id"], "left_semi")
+    w = Window.partitionBy("trial", "query_id").orderBy("rank")
+    near = cand.withColumn("_r", F.row_number().over(w)).where(F.col("_r") <= k) \
+        .select("trial", "query_id", "neighbor_id", "distance", "_r")
+    if size < n - 1:
+        have = near.groupBy("trial", "query_id").agg(F.count(F.lit(1)).alias("_n"))
+        short = test.join(have, ["trial", "query_id"], "left").where(F.coalesce("_n", F.lit(0)) < k) \
+            .select("trial", "query_id").checkpoint(eager=True)
+        if short.count() > 0:
+            short_q = short.join(v.withColumnRenamed("vec_id", "query_id"), "query_id") \
+                .select("trial", F.col("query_id").alias("vec_id"), "features")
+            trial_train = splits.where(F.col("part") == "train").join(short.select("trial").distinct(), "trial",
+                                                                       "left_semi").join(v, "vec_id") \
+                .select("trial", "vec_id", "features")
+            redo = NB.knn(short_q, trial_train, k, group_col="trial", exclude_self=False) \
+                .select(F.col("trial").cast("int").alias("trial"), "query_id", "neighbor_id", "distance",
+                        F.col("rank").alias("_r"))
+            near = near.join(short, ["trial", "query_id"], "left_anti").unionByName(redo)
+    targets = v.select(F.col("vec_id").alias("neighbor_id"), "y")
+    return near.join(targets, "neighbor_id")
+
+
+def _r2_by(scored: DataFrame, keys: list[str]) -> DataFrame:
+    return NB.distance_r2(scored, keys)
+
+
+def regressor_sweep_job(spark: SparkSession, data_dir: str, trials: int = 20, test_size: float = 0.2) -> DataFrame:
+    """Mean and population sd of distance-R² over ``trials`` seeded hold-outs for
+    k-nearest neighbours (k = 1..9), regression trees (depth 1, 4, ..., 19 and
+    none), linear SVR (C = 1e-5 .. 1e5) and the lasso baseline (alpha 1).
+
+    Every setting uses the same splits.  kNN settings share one neighbour
+    search; each tree is grown once per trial and dimension and cut at every
+    depth (greedy splits do not depend on the depth limit); all SVR problems
+    are solved together in the same Spark passes."""
+    import numpy as np
+    import pandas as pd
+
+    from orrery.models.svr import fit_linear_svr_many
+
+    v = _with_target(_vectors(spark, data_dir)).select("vec_id", "features", "y").checkpoint(eager=True)
+    splits = trial_splits(v, trials, test_size).checkpoint(eager=True)
+    truth = v.select(F.col("vec_id").alias("query_id"), "y")
+    results = []
+
+    # k nearest neighbours, k = 1..9
+    near = holdout_neighbors(v, splits, 9).checkpoint(eager=True)
+    for k in range(1, 10):
+        preds = NB.weighted_mean_targets(near.where(F.col("_r") <= k), ["trial", "query_id"])
+        r2 = _r2_by(preds.join(truth, "query_id"), ["trial"])
+        results.append(r2.select(F.lit("knn").alias("model"), F.lit(float(k)).alias("param"),
+                                 F.lit(f"KNN({k})").alias("label"), "trial", "r2"))
+
+    test_rows = splits.where(F.col("part") == "test").join(v, "vec_id")
+    depths = [1, 4, 7, 10, 13, 16, 19, SV.MAX_TREE_DEPTH]
+    trees = {}
+    lasso = {}
+    data = SV.with_vector(splits.join(v, "vec_id")).cache()
+    for t in range(trials):
+        train_t = data.where((F.col("trial") == t) & (F.col("part") == "train"))
+        for d, model in enumerate(SV.fit_tree_regressors(train_t, 2)):
+            trees[(t, d)] = SV.tree_structure(model)
+        for d, model in enumerate(SV.fit_lasso(train_t, 2, 1.0)):
+            lasso[(t, d)] = (np.asarray(model.coefficients.toArray()), float(model.intercept))
+    bc = spark.sparkContext.broadcast({"trees": trees, "lasso": lasso})
+
+    def score(batches):
+        model = bc.value
+        for pdf in batches:
+            out = []
+            for t, qid, feats, y in zip(pdf["trial"], pdf["vec_id"], pdf["features"], pdf["y"]):
+                x = np.asarray(feats)
+                for depth in depths:
+                    p = [SV.predict_truncated(model["trees"][(t, d)], x, depth) for d in range(2)]
+                    out.append(("tree", float(depth), t, qid, y, p))
+                p = [float(model["lasso"][(t, d)][0] @ x + model["lasso"][(t, d)][1]) for d in range(2)]
+                out.append(("lasso", 1.0, t, qid, y, p))
+            yield pd.DataFrame(out, columns=["model", "param", "trial", "query_id", "y", "pred"])
+
+    scored = test_rows.select("trial", "vec_id", "features", "y").mapInPandas(
+        score, "model string, param double, trial int, query_id long, y array<double>, pred array<double>")
+    r2 = _r2_by(scored, ["model", "param", "trial"])
+    label = F.when(F.col("model") == "lasso", F.lit("Lasso(1)")).when(
+        F.col("param") == float(SV.MAX_TREE_DEPTH), F.lit("Tree(None)")).otherwise(
+        F.concat(F.lit("Tree("), F.col("param").cast("int").cast("string"), F.lit(")")))
+    results.append(r2.select("model", "param", label.alias("label"), "trial", "r2"))
+
+    # linear SVR: every (C, trial, dimension) problem solved in the same passes
+    cs = [10.0 ** e for e in range(-5, 6)]
+    problems = [(c, t, d) for c in cs for t in range(trials) for d in range(2)]
+    member = splits.groupBy("vec_id").agg(F.map_from_entries(F.collect_list(
+        F.struct("trial", (F.col("part") == "train").cast("double")))).alias("m"))
+    weights = F.array(*[F.coalesce(F.col("m")[F.lit(t)], F.lit(0.0)) for _, t, _ in problems])
+    rows = v.join(member, "vec_id").select(F.col("features").alias("x"), "y", weights.alias("w"))
+    theta = fit_linear_svr_many(rows, [c for c, _, _ in problems], [0.1] * len(problems),
+                                [d for _, _, d in problems], mus=(1e-1, 1e-3), max_newton=15)
+    coef = {(c, t, d): theta[i] for i, (c, t, d) in enumerate(problems)}
+    bc2 = spark.sparkContext.broadcast(coef)
+
+    def score_svr(batches):
+        model = bc2.value
+        for pdf in batches:
+            out = []
+            for t, qid, feats, y in zip(pdf["trial"], pdf["vec_id"], pdf["features"], pdf["y"]):
+                x = np.append(np.asarray(feats), 1.0)
+                for c in cs:
+                    out.append(("svr", c, t, qid, y, [float(model[(c, t, d)] @ x) for d in range(2)]))
+            yield pd.DataFrame(out, columns=["model", "param", "trial", "query_id", "y", "pred"])
+
+    svr_scored = test_rows.select("trial", "vec_id", "features", "y").mapInPandas(
+        score_svr, "model string, param double, trial int, query_id long, y array<double>, pred array<double>")
+    svr_r2 = _r2_by(svr_scored, ["model", "param", "trial"])
+    results.append(svr_r2.select("model", "param", F.concat(F.lit("SVR("), F.format_string("%.0e", "param"),
+                                                           F.lit(")")).alias("label"), "trial", "r2"))
+
+    allr = results[0]
+    for r in results[1:]:
+        allr = allr.unionByName(r)
+    return allr.groupBy("model", "param", "label").agg(
+        F.count(F.lit(1)).cast("int").alias("trials"), F.avg("r2").alias("mean_r2"),
+        F.coalesce(F.stddev_pop("r2"), F.lit(0.0)).alias("sd_r2"))
