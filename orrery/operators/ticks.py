@@ -47,17 +47,18 @@ def ohlcv(ticks: DataFrame, keys: list[str]) -> DataFrame:
 def bars_from_ticks(ticks: DataFrame, bucket, bucket_name: str) -> DataFrame:
     """Deduplicate prints, then aggregate them per ``(symbol, bucket)``.
 
-    Both aggregations group by keys that contain ``(symbol, bucket)``, so the
-    input is hash-partitioned on that pair once and the two aggregates run in
-    the same stage: one shuffle for the whole job.  Buckets split even the most
-    active symbol into bounded groups.
+    The de-duplication shuffles on ``(symbol, bucket, ts)``, which spreads
+    even the busiest symbol's busiest day over many tasks; the OHLCV aggregate
+    then combines each task's rows to one row per ``(symbol, bucket)`` before
+    its own shuffle, so that second shuffle is tiny.  (Partitioning once on
+    ``(symbol, bucket)`` would save that small shuffle but put a whole day of
+    the most active symbol into one task.)
     """
-    keyed = (ticks.select("symbol", "ts", "seq", "price", "size")
-             .withColumn(bucket_name, bucket)
-             .repartition("symbol", bucket_name))
+    keyed = ticks.select("symbol", "ts", "seq", "price", "size").withColumn(bucket_name, bucket)
+    # Copies share their seq, so taking price and size separately by seq
+    # picks one row; fixed-width values keep this a hash aggregate.
     one_per_ts = (keyed.groupBy("symbol", bucket_name, "ts")
-                  .agg(F.max_by(F.struct("price", "size"), F.col("seq")).alias("t"))
-                  .select("symbol", bucket_name, "ts", "t.price", "t.size"))
+                  .agg(F.max_by("price", "seq").alias("price"), F.max_by("size", "seq").alias("size")))
     return ohlcv(one_per_ts, ["symbol", bucket_name])
 
 

@@ -149,3 +149,19 @@ SELECT symbol, CAST(count(*) AS BIGINT) AS n_rows, min(bar_date) AS first_date,
        max(bar_date) AS last_date
 FROM latest GROUP BY symbol
 """
+
+MINUTE_BARS_SQL = RESAMPLE_TICKS_SQL.replace("/ 300) * 300", "/ 60) * 60")
+
+DAILY_BARS_WITH_ALLOWANCE_SQL = """
+WITH counted AS (
+  SELECT * FROM trade_ticks
+  WHERE epoch(received_at) < (floor(epoch(ts) / 86400) + 1) * 86400 + 86400
+), one_per_ts AS (
+  SELECT symbol, ts, arg_max(price, seq) AS price, arg_max(size, seq) AS size
+  FROM counted GROUP BY symbol, ts
+)
+SELECT symbol, CAST(DATE '1970-01-01' + CAST(floor(epoch(ts) / 86400) AS INTEGER) AS DATE) AS day,
+       arg_min(price, ts) AS open, max(price) AS high, min(price) AS low, arg_max(price, ts) AS close,
+       CAST(sum(size) AS BIGINT) AS volume, CAST(count(*) AS BIGINT) AS trades
+FROM one_per_ts GROUP BY 1, 2
+"""

@@ -20,11 +20,12 @@ CASES = [
     (M.resample_ticks_job, Q.RESAMPLE_TICKS_SQL),
     (M.latest_ticks_job, Q.LATEST_TICKS_SQL),
     (M.export_symbol_csv_job, Q.EXPORT_SYMBOL_CSV_SQL),
+    (lambda spark, d: M.resample_ticks_job(spark, d, "1m"), Q.MINUTE_BARS_SQL),
 ]
 
 
 @pytest.mark.parametrize("folder", ["sf0.01", "odd"])
-@pytest.mark.parametrize("job,sql", CASES, ids=[c[0].__name__ for c in CASES])
+@pytest.mark.parametrize("job,sql", CASES, ids=[f"{c[0].__name__}-{i}" for i, c in enumerate(CASES)])
 def test_job_matches_sql(spark, folder, job, sql):
     data_dir = os.path.join(data_root(), folder)
     got = spark_rows(job(spark, data_dir))
