@@ -179,34 +179,62 @@ def prompt_contexts(prompts: DataFrame, word_length: int = 10, char_length: int
     return p.select("prompt_id", "unit", context.alias("context"))
 
 
+def _one_deletes(w):
+    """Every string made by deleting one character of ``w``."""
+    n = F.length(w)
+    return F.when(n > 0, F.transform(F.sequence(F.lit(1), n), lambda i: F.concat(
+        w.substr(F.lit(1), i - 1), w.substr(i + 1, F.lit(1 << 30))))).otherwise(F.array().cast("array<string>"))
+
+
+def deletion_variants(col, max_deletes: int):
+    """``col`` and every string made from it by deleting up to ``max_deletes`` characters."""
+    c = F.col(col) if isinstance(col, str) else col
+    layers = [F.array(c)]
+    current = F.array(c)
+    for _ in range(max_deletes):
+        current = F.array_distinct(F.flatten(F.transform(current, _one_deletes)))
+        layers.append(current)
+    return F.array_distinct(F.flatten(F.array(*layers)))
+
+
 def nearest_words(words: DataFrame, vocab: DataFrame, word_col: str = "word",
-                  radii: tuple[int, ...] = (1, 2, 4, 8, 16)) -> DataFrame:
+                  max_deletes: int = 2, radii: tuple[int, ...] = (4, 8, 16)) -> DataFrame:
     """For each distinct word, the vocabulary token at least edit distance,
     ties to the smallest token; a newline with null distance for an empty
-    vocabulary.
-
-    The search runs in rounds of growing radius r.  A round compares a word
-    only with tokens whose length is within r of its own (an equi-join on the
-    token length, exploded over the band), since edit distance is at least the
-    length difference.  A word whose best distance found is <= r is final: a
-    token outside the band is farther than r, so it can neither win nor tie.
-    The remaining words go to the next round; words still open after the
-    widest band are compared with every token, which keeps the result exact.
+    vocabulary.  The answer is exact.
+
+    First stage, for D = 1 .. ``max_deletes``: when the edit distance of a word
+    and a token is at most D, deleting at most D characters from each gives
+    a common string.  Words and tokens are expanded into their deletion
+    variants and equi-joined on them, so only pairs sharing a variant are
+    compared; a word whose best distance found is <= D is final.
+    Second stage, for the rare words left: rounds of growing radius r compare
+    a word with the tokens whose length is within r of its own (edit distance
+    is at least the length difference), a best distance <= r being final.
+    Words still open are compared with every token.
     """
     toks = vocab.select("token", F.length("token").alias("tlen")).checkpoint(eager=True)
     pending = words.select(F.col(word_col).alias("word")).distinct() \
         .withColumn("wlen", F.length("word")).checkpoint(eager=True)
     found = []
+
+    def settle(cand: DataFrame, limit: int):
+        nonlocal pending
+        best = cand.groupBy("word").agg(F.min(F.struct(F.levenshtein("word", "token").alias("d"),
+                                                       "token")).alias("b"))
+        done = best.where(F.col("b.d") <= limit).select(
+            "word", F.col("b.token").alias("nearest"), F.col("b.d").cast("int").alias("distance"))
+        found.append(done.checkpoint(eager=True))
+        pending = pending.join(found[-1].select("word"), "word", "left_anti").checkpoint(eager=True)
+
+    for d in range(1, max_deletes + 1):
+        token_keys = toks.select("token", F.explode(deletion_variants("token", d)).alias("v"))
+        word_keys = pending.select("word", F.explode(deletion_variants("word", d)).alias("v"))
+        settle(word_keys.join(token_keys, "v").select("word", "token").distinct(), d)
     for radius in radii:
         band = pending.withColumn("tlen", F.explode(F.sequence(
             F.greatest(F.col("wlen") - radius, F.lit(0)), F.col("wlen") + radius)))
-        best = (band.join(toks, "tlen")
-                .groupBy("word").agg(F.min(F.struct(F.levenshtein("word", "token").alias("d"),
-                                                    "token")).alias("b")))
-        done = best.where(F.col("b.d") <= radius).select(
-            "word", F.col("b.token").alias("nearest"), F.col("b.d").cast("int").alias("distance"))
-        found.append(done.checkpoint(eager=True))
-        pending = pending.join(done.select("word"), "word", "left_anti").checkpoint(eager=True)
+        settle(band.join(toks, "tlen").select("word", "token"), radius)
     every = toks.select("token").withColumn("_all", F.lit(0))
     rest = (pending.withColumn("_all", F.lit(0)).join(every, "_all", "left")
             .groupBy("word").agg(F.min(F.when(F.col("token").isNotNull(), F.struct(

@@ -139,9 +139,10 @@ def generate_text_job(spark: SparkSession, data_dir: str, seed: int = 0, n: int
     chars = prompts.where(F.col("unit") != "word").select(
         "prompt_id", "prompt", F.coalesce("steps", F.lit(150)).alias("steps"),
         TX.pad_context(TX.chars("prompt"), 100).alias("ctx")).withColumn("gen", F.array().cast("array<string>"))
-    word_out = NG.sample_steps(word_state, word_model, "steps", seed, n)
-    char_out = NG.sample_steps(chars, char_model, "steps", seed, n)
+    state = word_state.withColumn("unit", F.lit("word")).unionByName(chars.withColumn("unit", F.lit("char")))
+    model = word_model.withColumn("unit", F.lit("word")).unionByName(char_model.withColumn("unit", F.lit("char")))
+    out = NG.sample_steps(state, model, "steps", seed, n, by=["unit"])
     word_text = TX.detokenize(F.concat(TX.prompt_tokens("prompt"), F.col("gen")))
-    return (word_out.select("prompt_id", F.col("gen").alias("tokens"), word_text.alias("text"))
-            .unionByName(char_out.select("prompt_id", F.col("gen").alias("tokens"),
-                                         F.concat(F.col("prompt"), F.array_join("gen", "")).alias("text"))))
+    char_text = F.concat(F.col("prompt"), F.array_join("gen", ""))
+    return out.select("prompt_id", F.col("gen").alias("tokens"),
+                      F.when(F.col("unit") == "word", word_text).otherwise(char_text).alias("text"))
