@@ -31,3 +31,35 @@ def test_job_matches_sql(spark, folder, job, sql):
     got = spark_rows(job(spark, data_dir))
     want = duck_rows(duck(data_dir), sql)
     assert_same_rows(got, want)
+
+
+def test_bar_table_rerun_overwrites(spark):
+    import tempfile
+
+    d = os.path.join(data_root(), "sf0.01")
+    out = os.path.join(tempfile.mkdtemp(prefix="run-", dir="/tmp"), "bars")
+    first = sorted(M.load_daily_bars_job(spark, d, out).collect())
+    second = sorted(M.load_daily_bars_job(spark, d, out).collect())
+    assert first == second
+
+
+def test_feature_csv_round_trip_and_layout(spark):
+    import glob
+    import tempfile
+
+    d = os.path.join(data_root(), "sf0.01")
+    out = os.path.join(tempfile.mkdtemp(prefix="run-", dir="/tmp"), "features")
+    back = sorted(M.direction_features_job(spark, d, out).collect())
+    assert back == sorted(spark_rows_raw(M.direction_features_job(spark, d)))
+    folders = glob.glob(os.path.join(out, "symbol=*"))
+    assert folders
+    for f in folders:
+        for part in glob.glob(os.path.join(f, "*.csv")):
+            lines = open(part).read().splitlines()
+            assert lines[0].startswith("bar_date,open_pct")
+            dates = [ln.split(",")[0] for ln in lines[1:]]
+            assert dates == sorted(dates)
+
+
+def spark_rows_raw(df):
+    return df.collect()

@@ -123,3 +123,27 @@ def test_decode_round_trip(spark):
         for m in TX.MARKS:
             joined = joined.replace(" " + m, m)
         assert text == joined.replace("\n ", "\n")
+
+
+def test_sampling_laws(spark):
+    from orrery.models import ngram as NG
+
+    # A made-up three-document corpus for the test.
+    docs = spark.createDataFrame([(["a", "b", "c", "a", "b", "d"],), (["b", "c", "a"],), (["d", "a", "b"],)],
+                                 "tokens array<string>")
+    model = NG.ngram_model(docs, 3).cache()
+    state = spark.createDataFrame(
+        [(1, 4, ["a", "b"], []), (2, 2, ["zz"], []), (3, 0, ["c"], [])],
+        "prompt_id long, steps int, ctx array<string>, gen array<string>")
+    out = {r.prompt_id: r for r in NG.sample_steps(state, model, "steps", seed=7).collect()}
+    again = {r.prompt_id: r for r in NG.sample_steps(state, model, "steps", seed=7).collect()}
+    assert {k: v.gen for k, v in out.items()} == {k: v.gen for k, v in again.items()}
+    assert [len(out[i].gen) for i in (1, 2, 3)] == [4, 2, 0]
+    probs = {(r.k, tuple(r.context), r.next): r.prob for r in model.collect()}
+    contexts = {(r.k, tuple(r.context)) for r in model.collect()}
+    for pid in (1, 2):
+        ctx = list(state.where(f"prompt_id = {pid}").first().ctx)
+        for tok in out[pid].gen:
+            k = next(k for k in (2, 1, 0) if len(ctx) >= k and (k, tuple(ctx[len(ctx) - k:])) in contexts)
+            assert probs.get((k, tuple(ctx[len(ctx) - k:]), tok), 0) > 0
+            ctx.append(tok)
