@@ -109,13 +109,38 @@ def encode_positions(units: DataFrame, vocab: DataFrame, keys: list[str]) -> Dat
 
 
 def _ids_per_doc(token_rows: DataFrame, vocab: DataFrame) -> DataFrame:
-    """``(doc_id, ids)``: the token ids of each document in position order."""
+    """``(doc_id, ids)``: the token ids of each document in position order, by a
+    salted join of one row per token position (for vocabularies too large to
+    broadcast)."""
     coded = encode_positions(token_rows, vocab, ["doc_id"])
     return coded.groupBy("doc_id").agg(
         F.transform(F.array_sort(F.collect_list(F.struct("pos", "token_id"))),
                     lambda s: s["token_id"]).alias("ids"))
 
 
+# Vocabularies up to this many entries are broadcast as one map; larger ones
+# are joined position by position.  Characters are bounded by Unicode itself.
+MAX_BROADCAST_VOCAB = 1_000_000
+
+
+def ids_of_arrays(arrays: DataFrame, vocab: DataFrame, tokens_col: str = "tokens",
+                  max_broadcast: int = MAX_BROADCAST_VOCAB) -> DataFrame:
+    """``(doc_id, ids)`` for rows ``(doc_id, <tokens_col> array<string>)``.
+
+    When the vocabulary's counted size is at most ``max_broadcast``, it is
+    gathered into one map row, broadcast, and looked up inside each document's
+    array: no token ever becomes a row and nothing is shuffled.  Beyond that
+    size, tokens are exploded and joined with a salted join."""
+    size = vocab.count()
+    if size <= max_broadcast:
+        lookup = vocab.agg(F.map_from_entries(F.collect_list(F.struct("token", "token_id"))).alias("_ids")) \
+            .withColumn("_all", F.lit(0))
+        return (arrays.withColumn("_all", F.lit(0)).join(F.broadcast(lookup), "_all")
+                .select("doc_id", F.transform(tokens_col, lambda t: F.col("_ids")[t]).alias("ids")))
+    rows = arrays.select("doc_id", F.posexplode(tokens_col).alias("pos", "token"))
+    return _ids_per_doc(rows, vocab)
+
+
 def sequence_examples(doc_ids: DataFrame, length: int) -> DataFrame:
     """Windows ``(doc_id, pos, context, target)`` over id arrays: context is
     ``length`` ids starting at ``pos`` and target the id after them.  Windows
@@ -130,17 +155,16 @@ def sequence_examples(doc_ids: DataFrame, length: int) -> DataFrame:
 
 def word_sequence_examples(docs: DataFrame, length: int = 10, vocab: DataFrame | None = None) -> DataFrame:
     vocab = vocab if vocab is not None else word_vocabulary(docs)
-    return sequence_examples(_ids_per_doc(tokenize_corpus(docs), vocab), length)
+    return sequence_examples(ids_of_arrays(doc_token_arrays(docs), vocab), length)
 
 
 def char_sequence_examples(docs: DataFrame, length: int = 100, vocab: DataFrame | None = None) -> DataFrame:
     """Character windows: each document gets one leading newline, so ``N``
     characters give ``N - length + 1`` examples."""
     vocab = vocab if vocab is not None else char_vocabulary(docs)
-    rows = (docs.where(F.col("text").isNotNull())
-            .select("doc_id", F.posexplode(TX.chars(F.concat(F.lit("\n"), F.col("text"))))
-                    .alias("pos", "token")))
-    return sequence_examples(_ids_per_doc(rows, vocab), length)
+    arrays = (docs.where(F.col("text").isNotNull())
+              .select("doc_id", TX.chars(F.concat(F.lit("\n"), F.col("text"))).alias("tokens")))
+    return sequence_examples(ids_of_arrays(arrays, vocab), length)
 
 
 def shuffle_batches(examples: DataFrame, seed: int = 0, epochs: int = 2, batch_size: int = 480) -> DataFrame:

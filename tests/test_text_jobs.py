@@ -147,3 +147,13 @@ def test_sampling_laws(spark):
             k = next(k for k in (2, 1, 0) if len(ctx) >= k and (k, tuple(ctx[len(ctx) - k:])) in contexts)
             assert probs.get((k, tuple(ctx[len(ctx) - k:]), tok), 0) > 0
             ctx.append(tok)
+
+
+def test_id_lookup_paths_agree(spark):
+    d = os.path.join(data_root(), "odd")
+    docs = J._docs(spark, d)
+    vocab = T.word_vocabulary(docs).cache()
+    arrays = T.doc_token_arrays(docs)
+    by_map = sorted(T.ids_of_arrays(arrays, vocab).collect())
+    by_join = sorted(T.ids_of_arrays(arrays, vocab, max_broadcast=0).collect())
+    assert by_map == by_join
