@@ -17,23 +17,28 @@ from pyspark.sql import functions as F
 
 
 def positions(df: DataFrame, order_col: str, tiebreak_cols: list[str] | None = None,
-              group_cols: list[str] | None = None, buckets: int = 64,
-              out_col: str = "position") -> DataFrame:
+              group_cols: list[str] | None = None, buckets: int | None = None,
+              out_col: str = "position", rows_per_range: int = 1_000_000) -> DataFrame:
     """Add ``out_col``: the 0-based position of each row within its group when
     ordered by ``order_col`` and then ``tiebreak_cols`` (ascending).
 
     The tie-break columns must make the order total for the positions to be
-    deterministic.  Rows whose order value is null sort first.
+    deterministic.  Rows whose order value is null sort first.  By default the
+    number of ranges grows with the row count (about ``rows_per_range`` rows
+    per range for the whole table, at least 64).
     """
+    if buckets is None:
+        buckets = int(min(20000, max(64, -(-df.count() // rows_per_range))))
     if not group_cols:
         # The whole table is one group; its cut points are a single small row.
         whole = df.withColumn("_all", F.lit(0))
-        return positions(whole, order_col, tiebreak_cols, ["_all"], buckets, out_col).drop("_all")
+        return positions(whole, order_col, tiebreak_cols, ["_all"], buckets, out_col,
+                         rows_per_range).drop("_all")
     group_cols = list(group_cols)
     tiebreak_cols = list(tiebreak_cols or [])
     fractions = [i / buckets for i in range(1, buckets)]
     cuts = df.groupBy(*group_cols).agg(
-        F.percentile_approx(F.col(order_col).cast("double"), fractions, 10000).alias("_cuts"))
+        F.percentile_approx(F.col(order_col).cast("double"), fractions, max(10000, 4 * buckets)).alias("_cuts"))
     with_cuts = df.join(cuts, group_cols, "inner")
     # Range number: how many cut points lie strictly below the value.  Equal
     # values always share a range, so ties are ordered inside one range.
