@@ -191,3 +191,16 @@ def replicate(df: DataFrame, doublings: int = 15) -> DataFrame:
     """
     copies = F.sequence(F.lit(0).cast("bigint"), F.lit((1 << doublings) - 1).cast("bigint"))
     return df.withColumn("copy", F.explode(copies))
+
+
+def lookback_bounds(as_of: str, years: int = 5):
+    """``(start, end)`` of the trailing ``years`` before ``as_of`` as Columns, both as
+    dates and as UTC epoch seconds: ``(start_date, end_date, start_epoch, end_epoch)``.
+    Calendar years, the day clipped to month end."""
+    end = F.lit(str(as_of)).cast("date")
+    start = F.add_months(end, -12 * years)
+
+    def epoch(d):
+        return (F.unix_date(d).cast("bigint") * 86400)
+
+    return start, end, epoch(start), epoch(end)

@@ -168,15 +168,13 @@ def tsne_layout_job(spark: SparkSession, data_dir: str, perplexity: float = 30.0
 
 def reusable_embedding_job(spark: SparkSession, data_dir: str, perplexity: float = 30.0, n_iter: int = 300,
                            seed: int = 0) -> DataFrame:
-    """Fit a layout on a sample, learn features -> coordinates with one regression
-    tree per coordinate, and place every digit vector: ``(vec_id, x, y)``.
-    Placing rows is a narrow map, so it scales with the table."""
-    layout = tsne_layout_job(spark, data_dir, perplexity, n_iter, seed)
-    sample = _vectors(spark, data_dir).join(layout, "vec_id").withColumn("y_", F.array("x", "y"))
-    models = SV.fit_tree_regressors(SV.with_vector(sample.drop("y").withColumnRenamed("y_", "target")), 2,
-                                    target="target")
-    placed = SV.predict_dims(models, SV.with_vector(_vectors(spark, data_dir)), ["vec_id"])
-    return placed.select("vec_id", F.col("pred")[0].alias("x"), F.col("pred")[1].alias("y"))
+    """Fit a layout on a seeded 2% sample, learn features -> coordinates with one
+    regression tree per coordinate, and place every digit vector:
+    ``(vec_id, x, y)``.  Placing rows is a narrow map, so it scales with the table."""
+    from orrery.models.tsne import ReusableEmbedding
+
+    emb = ReusableEmbedding(perplexity, n_iter, "tree", seed).fit(_sample_points(spark, data_dir, seed))
+    return emb.transform(_vectors(spark, data_dir))
 
 
 def linear_svr_job(spark: SparkSession, data_dir: str, c: float = 1.0, epsilon: float = 0.1) -> DataFrame:

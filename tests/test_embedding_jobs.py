@@ -32,3 +32,22 @@ def test_reusable_embedding_places_every_row(spark):
     d = os.path.join(data_root(), "sf0.01")
     out = J.reusable_embedding_job(spark, d, n_iter=30)
     assert out.count() == read_table(spark, d, "digit_vectors").count()
+
+
+def test_reusable_embedding_shapes(spark):
+    # Four made-up 3-D points, placed by both placers (lower perplexity to fit four points).
+    pts = spark.createDataFrame([(1, [0.0, 0.0, 0.0]), (2, [0.0, 1.0, 1.0]), (3, [1.0, 0.0, 1.0]),
+                                 (4, [1.0, 1.0, 1.0])], "vec_id long, features array<double>")
+    for placer in ("tree", "knn"):
+        emb = TS.ReusableEmbedding(perplexity=1.0, n_iter=20, placer=placer)
+        seen = emb.fit_transform(pts).collect()
+        new = emb.transform(spark.createDataFrame([(9, [0.5, 0.5, 0.5]), (10, [2.0, 2.0, 2.0]),
+                                                   (11, [0.0, 0.0, 1.0]), (12, [1.0, 1.0, 0.0])],
+                                                  "vec_id long, features array<double>")).collect()
+        assert len(seen) == 4 and len(new) == 4
+        assert all(r.x is not None and r.y is not None for r in new)
+    try:
+        TS.ReusableEmbedding(placer="svm")
+        raise AssertionError("an unknown placer should raise")
+    except ValueError:
+        pass

@@ -63,3 +63,14 @@ def test_feature_csv_round_trip_and_layout(spark):
 
 def spark_rows_raw(df):
     return df.collect()
+
+
+def test_lookback_bounds(spark):
+    import datetime as dt
+
+    from orrery.operators.bars import lookback_bounds
+
+    start, end, s_epoch, e_epoch = lookback_bounds("2024-02-29", 5)
+    r = spark.range(1).select(start.alias("s"), end.alias("e"), s_epoch.alias("se"), e_epoch.alias("ee")).first()
+    assert (r.s, r.e) == (dt.date(2019, 2, 28), dt.date(2024, 2, 29))
+    assert r.ee - r.se == (dt.date(2024, 2, 29) - dt.date(2019, 2, 28)).days * 86400

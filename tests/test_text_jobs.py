@@ -157,3 +157,17 @@ def test_id_lookup_paths_agree(spark):
     by_map = sorted(T.ids_of_arrays(arrays, vocab).collect())
     by_join = sorted(T.ids_of_arrays(arrays, vocab, max_broadcast=0).collect())
     assert by_map == by_join
+
+
+def test_read_corpus_keeps_newlines(spark):
+    import tempfile
+
+    from orrery.sources.text_files import read_corpus
+
+    folder = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    # A made-up two-speech script.
+    text = "ORA:\nWait, wait.\n\nNEXT:\nGo.\n"
+    with open(os.path.join(folder, "play.txt"), "w", encoding="utf-8") as f:
+        f.write(text)
+    rows = read_corpus(spark, folder).collect()
+    assert len(rows) == 1 and rows[0].text == text
