@@ -10,5 +10,5 @@ def read_corpus(spark: SparkSession, path: str) -> DataFrame:
     """One row per file with its whole text, newlines intact: ``(path, text)``.
     Each file is read by one task, so a corpus should be landed as many files
     rather than one very large one."""
-    return (spark.read.option("wholetext", True).text(path)
+    return (spark.read.text(path, wholetext=True)
             .select(F.input_file_name().alias("path"), F.col("value").alias("text")))
