@@ -219,3 +219,36 @@ FROM joined
 
 PRICE_HISTORY_SQL = _history_sql(True)
 BACK_ADJUSTED_HISTORY_SQL = _history_sql(False)
+
+STREAM_PAYLOAD_INGEST_SQL = GOOD_CHARTS_CTE + """
+, chart_rows AS (
+  SELECT symbol, bar_interval, to_timestamp(epoch) AS ts, open, high, low, close, adj_close, volume,
+         payload_id, requested_at, pos
+  FROM bars
+), csv_good AS (
+  SELECT payload_id, symbol, requested_at,
+         list_transform(string_split(body, chr(10)), lambda l: regexp_replace(l, chr(13) || '$', '')) AS lines
+  FROM price_payloads WHERE kind = 'csv' AND status = 200 AND body IS NOT NULL
+), csv_lines AS (
+  SELECT payload_id, symbol, requested_at, list_filter(lines[2:], lambda l: l <> '') AS ls FROM csv_good
+  WHERE lines[1] = 'Date,Open,High,Low,Close,Adj Close,Volume'
+), csv_fields AS (
+  SELECT payload_id, symbol, requested_at, i AS pos, string_split(ls[i], ',') AS f
+  FROM csv_lines, LATERAL (SELECT unnest(range(1, len(ls) + 1)) AS i)
+), csv_rows AS (
+  SELECT symbol, '1d' AS bar_interval,
+         CAST(TRY_CAST(nullif(nullif(f[1], ''), 'null') AS DATE) AS TIMESTAMP) AT TIME ZONE 'UTC' AS ts,
+         TRY_CAST(nullif(nullif(f[2], ''), 'null') AS DOUBLE) AS open,
+         TRY_CAST(nullif(nullif(f[3], ''), 'null') AS DOUBLE) AS high,
+         TRY_CAST(nullif(nullif(f[4], ''), 'null') AS DOUBLE) AS low,
+         TRY_CAST(nullif(nullif(f[5], ''), 'null') AS DOUBLE) AS close,
+         TRY_CAST(nullif(nullif(f[6], ''), 'null') AS DOUBLE) AS adj_close,
+         TRY_CAST(nullif(nullif(f[7], ''), 'null') AS BIGINT) AS volume,
+         payload_id, requested_at, pos
+  FROM csv_fields WHERE TRY_CAST(nullif(nullif(f[1], ''), 'null') AS DATE) IS NOT NULL
+), all_rows AS (SELECT * FROM chart_rows UNION ALL SELECT * FROM csv_rows)
+SELECT symbol, bar_interval, ts, open, high, low, close, adj_close, volume, payload_id FROM (
+  SELECT *, row_number() OVER (PARTITION BY symbol, bar_interval, ts
+                               ORDER BY requested_at DESC, payload_id DESC, pos DESC) AS rn
+  FROM all_rows) WHERE rn = 1
+"""
