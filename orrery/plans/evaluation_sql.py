@@ -90,3 +90,26 @@ SELECT g.run_id, CAST(g.point_no AS INTEGER) AS point_no,
 FROM grid g JOIN kept k USING (run_id)
 GROUP BY g.run_id, g.point_no, g.lo, g.hi, g.n, g.h
 """
+
+SUBSAMPLE_SQL = """
+WITH d AS (SELECT DISTINCT ON (outcome_id) run_id, outcome_id FROM model_outcomes),
+h AS (
+  SELECT run_id, outcome_id, CAST(('0x' || substr(md5('0:' || CAST(outcome_id AS VARCHAR)), 1, 15)) AS BIGINT) AS k
+  FROM d
+)
+SELECT run_id, outcome_id FROM (
+  SELECT *, row_number() OVER (PARTITION BY run_id ORDER BY k, outcome_id) AS rn FROM h) WHERE rn <= 100
+"""
+
+POSTERIOR_DENSITY_SQL = """
+WITH post AS (SELECT * FROM (""" + ACCURACY_POSTERIOR_SQL + """)),
+grid AS (
+  SELECT run_id, alpha, beta, greatest(mean - 10 * sd, 1e-6) AS lo, least(mean + 10 * sd, 1 - 1e-6) AS hi,
+         unnest(range(0, 201)) AS point_no
+  FROM post
+), xs AS (SELECT *, lo + (hi - lo) * point_no / 200.0 AS x FROM grid)
+SELECT run_id, CAST(point_no AS INTEGER) AS point_no, x,
+       exp((alpha - 1) * ln(x) + (beta - 1) * ln(1 - x) - (lgamma(alpha) + lgamma(beta) - lgamma(alpha + beta)))
+         AS density
+FROM xs
+"""

@@ -47,3 +47,35 @@ uv AS (
 )
 SELECT CAST(n AS BIGINT) AS n, u, v, CASE WHEN v <> 0 THEN 1 - u / v END AS r2 FROM uv
 """
+
+# The seeded hash draw: the first 15 hex digits of md5(seed || ':' || key) as an integer.
+_H = "CAST(('0x' || substr(md5({text}), 1, 15)) AS BIGINT)"
+
+TRAIN_TEST_SPLIT_SQL = """
+WITH h AS (
+  SELECT vec_id, """ + _H.format(text="'0:split:' || CAST(vec_id AS VARCHAR)") + """ AS k FROM digit_vectors
+), r AS (SELECT vec_id, row_number() OVER (ORDER BY k, vec_id) - 1 AS pos, count(*) OVER () AS n FROM h)
+SELECT vec_id, CASE WHEN pos < ceil(n * 0.2) THEN 'test' ELSE 'train' END AS part FROM r
+"""
+
+_DRAWS_CTE = """
+WITH rows AS (SELECT vec_id, row_number() OVER (ORDER BY vec_id) - 1 AS r FROM digit_vectors),
+n AS (SELECT count(*) AS n FROM digit_vectors),
+draws AS (
+  SELECT d AS draw,
+         CAST(floor(""" + _H.format(text="'0:draw:' || CAST(d AS VARCHAR)") + """ / 1152921504606846976.0
+                    * (SELECT n FROM n)) AS BIGINT) AS r
+  FROM (SELECT unnest(range(0, {count})) AS d)
+)
+"""
+
+BOOTSTRAP_SAMPLE_SQL = _DRAWS_CTE.format(
+    count="(SELECT greatest(1, CAST(floor(0.02 * count(*)) AS BIGINT)) FROM digit_vectors)") + """
+SELECT CAST(draw AS BIGINT) AS draw, vec_id FROM draws JOIN rows USING (r)
+"""
+
+NESTED_SIZE_SAMPLES_SQL = _DRAWS_CTE.format(count="(SELECT n FROM n)") + """
+, fr AS (SELECT i / 10.0 AS fraction, ((SELECT n FROM n) * i) // 10 AS size FROM (SELECT unnest(range(1, 11)) AS i))
+SELECT fraction, CAST(draw AS BIGINT) AS draw, vec_id
+FROM draws JOIN rows USING (r) JOIN fr ON draws.draw < fr.size
+"""

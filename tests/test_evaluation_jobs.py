@@ -75,3 +75,11 @@ def test_subsample_sizes_and_repeatability(spark):
             .agg(F.countDistinct("outcome_id").alias("d")).collect())
     for r in runs:
         assert sizes.get(r.run_id, 0) == min(100, r.d)
+
+
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+def test_subsample_and_density_match_sql(spark, folder):
+    d = os.path.join(data_root(), folder)
+    con = duck(d)
+    assert_same_rows(spark_rows(J.subsample_job(spark, d)), duck_rows(con, Q.SUBSAMPLE_SQL))
+    assert_same_rows(spark_rows(J.posterior_density_job(spark, d), digits=7), duck_rows(con, Q.POSTERIOR_DENSITY_SQL, digits=7))

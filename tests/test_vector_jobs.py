@@ -127,3 +127,12 @@ def test_trees(spark):
     assert sum(r.correct for r in out) / len(out) > 0.3
     preds = J.tree_regressor_job(spark, d).collect()
     assert all(len(r.pred) == 2 for r in preds)
+
+
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+def test_samples_match_sql(spark, folder):
+    d = os.path.join(data_root(), folder)
+    con = duck(d)
+    for job, sql in ((J.train_test_split_job, Q.TRAIN_TEST_SPLIT_SQL), (J.bootstrap_sample_job, Q.BOOTSTRAP_SAMPLE_SQL),
+                     (J.nested_size_samples_job, Q.NESTED_SIZE_SAMPLES_SQL)):
+        assert_same_rows(spark_rows(job(spark, d)), duck_rows(con, sql))
