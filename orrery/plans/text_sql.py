@@ -171,3 +171,36 @@ ex AS (
 SELECT CAST(count(*) AS BIGINT) AS n_examples, avg(loss) AS mean_loss, exp(avg(loss)) AS perplexity
 FROM losses
 """
+
+_EXAMPLE_POSITIONS_CTE = f"""
+WITH toks AS (SELECT doc_id, {CORPUS_TOKENS} AS tokens FROM corpus_docs WHERE text IS NOT NULL),
+ex AS (
+  SELECT doc_id, j AS pos, tokens FROM toks, LATERAL (SELECT unnest(range(0, len(tokens) - 10)) AS j)
+)
+"""
+
+SHUFFLE_BATCHES_SQL = _EXAMPLE_POSITIONS_CTE + """
+, keyed AS (
+  SELECT doc_id, pos, epoch,
+         CAST(('0x' || substr(md5('0:' || CAST(epoch AS VARCHAR) || ':' || CAST(doc_id AS VARCHAR) || ':'
+                                  || CAST(pos AS VARCHAR)), 1, 15)) AS BIGINT) AS k
+  FROM ex, (SELECT unnest([0, 1]) AS epoch)
+), placed AS (
+  SELECT doc_id, pos, epoch, row_number() OVER (PARTITION BY epoch ORDER BY k, doc_id, pos) - 1 AS p FROM keyed
+)
+SELECT doc_id, CAST(pos AS INTEGER) AS pos, CAST(epoch AS INTEGER) AS epoch, CAST(p // 480 AS BIGINT) AS batch,
+       CAST(p % 480 AS INTEGER) AS slot
+FROM placed
+"""
+
+
+def _detok(expr: str) -> str:
+    for m in _MARKS:
+        expr = f"replace({expr}, {_sql_str(' ' + m)}, {_sql_str(m)})"
+    return f"replace({expr}, chr(10) || ' ', chr(10))"
+
+
+DECODE_SEQUENCES_SQL = _EXAMPLE_POSITIONS_CTE + f"""
+SELECT doc_id, CAST(pos AS INTEGER) AS pos, {_detok("array_to_string(tokens[pos + 1: pos + 11], ' ')")} AS text
+FROM ex
+"""

@@ -171,3 +171,11 @@ def test_read_corpus_keeps_newlines(spark):
         f.write(text)
     rows = read_corpus(spark, folder).collect()
     assert len(rows) == 1 and rows[0].text == text
+
+
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+def test_batches_and_decoding_match_sql(spark, folder):
+    d = os.path.join(data_root(), folder)
+    con = duck(d)
+    assert_same_rows(spark_rows(J.shuffle_batches_job(spark, d)), duck_rows(con, Q.SHUFFLE_BATCHES_SQL))
+    assert_same_rows(spark_rows(J.decode_sequences_job(spark, d)), duck_rows(con, Q.DECODE_SEQUENCES_SQL))
