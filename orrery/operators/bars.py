@@ -124,8 +124,8 @@ def realign(bars: DataFrame) -> DataFrame:
     calendar, not by the number of rows or symbols.
     """
     counts = bars.groupBy("symbol").count()
-    reference = counts.orderBy(F.desc("count"), F.asc("symbol")).limit(1).select("symbol")
-    calendar = (bars.join(reference, "symbol", "left_semi")
+    longest = counts.orderBy(F.desc("count"), F.asc("symbol")).limit(1).select("symbol")
+    calendar = (bars.join(longest, "symbol", "left_semi")
                 .agg(F.collect_set("bar_date").alias("calendar"))
                 .withColumn("_all", F.lit(0)))
     symbols = bars.select("symbol").distinct().withColumn("_all", F.lit(0))

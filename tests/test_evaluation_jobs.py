@@ -28,7 +28,7 @@ def test_job_matches_sql(spark, folder, job, sql):
     assert_same_rows(spark_rows(job(spark, data_dir)), duck_rows(duck(data_dir), sql))
 
 
-def test_beta_reference_values():
+def test_beta_known_values():
     # 86 of 100 correct: Beta(87, 15).
     assert beta_ppf(0.5, 87, 15) == pytest.approx(0.8553, abs=1e-4)
     assert beta_ppf(0.025, 87, 15) == pytest.approx(0.7784, abs=1e-4)
