@@ -28,6 +28,7 @@ def positions(df: DataFrame, order_col: str, tiebreak_cols: list[str] | None = N
     per range for the whole table, at least 64).
     """
     if buckets is None:
+        df = df.persist()
         buckets = int(min(20000, max(64, -(-df.count() // rows_per_range))))
     if not group_cols:
         # The whole table is one group; its cut points are a single small row.

@@ -119,8 +119,9 @@ def _ids_per_doc(token_rows: DataFrame, vocab: DataFrame) -> DataFrame:
 
 
 # Vocabularies up to this many entries are broadcast as one map; larger ones
-# are joined position by position.  Characters are bounded by Unicode itself.
-MAX_BROADCAST_VOCAB = 1_000_000
+# are joined position by position.  A map lookup scans its keys, so the map
+# only pays off for small vocabularies such as the characters of a corpus.
+MAX_BROADCAST_VOCAB = 1024
 
 
 def ids_of_arrays(arrays: DataFrame, vocab: DataFrame, tokens_col: str = "tokens",
