@@ -253,10 +253,14 @@ def nearest_words(words: DataFrame, vocab: DataFrame, word_col: str = "word",
         pending = pending.join(found[-1].select("word"), "word", "left_anti").checkpoint(eager=True)
 
     for d in range(1, max_deletes + 1):
+        if pending.isEmpty():
+            break
         token_keys = toks.select("token", F.explode(deletion_variants("token", d)).alias("v"))
         word_keys = pending.select("word", F.explode(deletion_variants("word", d)).alias("v"))
         settle(word_keys.join(token_keys, "v").select("word", "token").distinct(), d)
     for radius in radii:
+        if pending.isEmpty():
+            break
         band = pending.withColumn("tlen", F.explode(F.sequence(
             F.greatest(F.col("wlen") - radius, F.lit(0)), F.col("wlen") + radius)))
         settle(band.join(toks, "tlen").select("word", "token"), radius)
