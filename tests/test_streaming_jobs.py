@@ -95,3 +95,17 @@ def test_merge_bar_reloads_is_idempotent(spark):
     want = M.clean_daily_bars(spark, d).collect()
     assert sorted(first) == sorted(want)
     assert sorted(again) == sorted(want)
+
+
+def test_daily_bars_stream_restart_emits_each_day_once(spark):
+    folder, land_rest, _ = _land_in_pieces(spark, "trade_ticks", "received_at", 5, "trade_ticks", first=2)
+    out = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    S.daily_bars_stream(spark, folder, out, files_per_batch=1)
+    land_rest()
+    got = S.daily_bars_stream(spark, folder, out, files_per_batch=1).collect()
+    keys = [(r.symbol, r.day) for r in got]
+    assert len(keys) == len(set(keys))
+    ticks = read_table(spark, os.path.join(data_root(), "sf0.01"), "trade_ticks")
+    closes = F.timestamp_seconds((F.floor(F.unix_seconds("ts") / SECONDS_PER_DAY) + 1) * SECONDS_PER_DAY + 86400)
+    counted_days = ticks.where(F.col("received_at") < closes).select("symbol", utc_date("ts").alias("day")).distinct()
+    assert len(keys) == counted_days.count()
