@@ -54,37 +54,45 @@ def load_daily_bars_job(spark: SparkSession, data_dir: str, out_dir: str | None
 
 
 def select_symbols_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Normalised symbols of every watchlist, flagged when they are listed instruments."""
     return B.select_symbols(read_table(spark, data_dir, "watchlists"),
                             read_table(spark, data_dir, "instruments"))
 
 
 def select_period_job(spark: SparkSession, data_dir: str, as_of="2023-07-01", period="1y",
                       start=None, end=None) -> DataFrame:
+    """Clean bars of a named trailing period (or explicit bounds) as of a date."""
     bars = B.select_period(read_table(spark, data_dir, "daily_bars"), as_of, period, start, end)
     return B.latest_bars(bars).select("symbol", "bar_date", *B.BAR_COLS)
 
 
 def adjust_daily_bars_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Clean bars with all prices following the adjusted close."""
     return B.auto_adjust(clean_daily_bars(spark, data_dir))
 
 
 def realign_calendars_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every symbol's bars on the calendar of the longest history, gaps as nulls."""
     return B.realign(clean_daily_bars(spark, data_dir).cache())
 
 
 def first_bars_job(spark: SparkSession, data_dir: str, n: int = 5) -> DataFrame:
+    """The earliest n clean bars of every symbol, ranked from 1."""
     return B.first_bars(clean_daily_bars(spark, data_dir), n)
 
 
 def resample_ticks_job(spark: SparkSession, data_dir: str, interval: str = "5m") -> DataFrame:
+    """OHLCV bars of de-duplicated prints over tumbling UTC buckets of an interval."""
     return K.resample_ticks(read_table(spark, data_dir, "trade_ticks"), interval)
 
 
 def latest_ticks_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One print per symbol and trade time: the last version to arrive."""
     return K.latest_ticks(read_table(spark, data_dir, "trade_ticks"))
 
 
 def replicate_features_job(spark: SparkSession, data_dir: str, doublings: int = 15) -> DataFrame:
+    """Direction features copied 2^d times with a copy number, for load tests."""
     feats = B.direction_features(clean_daily_bars(spark, data_dir))
     return B.replicate(feats.select("symbol", "bar_date", *B.FEATURE_COLS, "target"), doublings)
 
@@ -130,6 +138,7 @@ def direction_tree(feats: DataFrame, max_depth: int = 5, min_leaf: int = 2) -> D
 
 
 def direction_tree_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Depth-5 tree on direction features, scored on a seeded fifth of the rows."""
     feats = B.direction_features(clean_daily_bars(spark, data_dir))
     return direction_tree(feats.select("symbol", "bar_date", *B.FEATURE_COLS, "target"))
 
@@ -186,5 +195,6 @@ def merge_bar_reloads(bars: DataFrame, table_dir: str) -> DataFrame:
 
 
 def merge_bar_reloads_job(spark: SparkSession, data_dir: str, table_dir: str | None = None) -> DataFrame:
+    """Landed bars merged batch by batch into a bar table in a fresh run folder."""
     table_dir = table_dir or run_folder(spark, "merge_bar_reloads")
     return merge_bar_reloads(read_table(spark, data_dir, "daily_bars"), table_dir)

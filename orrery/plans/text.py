@@ -16,50 +16,61 @@ def _docs(spark, data_dir):
 
 
 def corpus_stats_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Documents, characters and word tokens per corpus source, with distinct counts."""
     return T.corpus_stats(_docs(spark, data_dir))
 
 
 def char_vocabulary_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Characters of the corpus (plus newline) with dense ids in code-point order."""
     return T.char_vocabulary(_docs(spark, data_dir))
 
 
 def word_vocabulary_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Word tokens of the corpus with dense ids in code-point order."""
     return T.word_vocabulary(_docs(spark, data_dir))
 
 
 def non_letter_chars_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Characters of the corpus that are not letters, with code points and counts."""
     return T.non_letter_chars(_docs(spark, data_dir))
 
 
 def tokenize_corpus_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's word tokens with their positions."""
     return T.tokenize_corpus(_docs(spark, data_dir))
 
 
 def char_sequence_examples_job(spark: SparkSession, data_dir: str, length: int = 100) -> DataFrame:
+    """Windows of character ids and the id of the next character."""
     return T.char_sequence_examples(_docs(spark, data_dir), length)
 
 
 def word_sequence_examples_job(spark: SparkSession, data_dir: str, length: int = 10) -> DataFrame:
+    """Windows of word-token ids and the id of the next token."""
     return T.word_sequence_examples(_docs(spark, data_dir), length)
 
 
 def shuffle_batches_job(spark: SparkSession, data_dir: str, seed: int = 0, epochs: int = 2,
                         batch_size: int = 480) -> DataFrame:
+    """Word examples placed in shuffled mini-batches for each epoch, from a seed."""
     examples = T.word_sequence_examples(_docs(spark, data_dir))
     return T.shuffle_batches(examples, seed, epochs, batch_size)
 
 
 def decode_sequences_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Word examples mapped back from ids to readable text."""
     docs = _docs(spark, data_dir)
     vocab = T.word_vocabulary(docs).cache()
     return T.decode_examples(T.word_sequence_examples(docs, 10, vocab), vocab)
 
 
 def tokenize_prompts_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every prompt's word tokens, the way generation reads them."""
     return T.tokenize_prompts(read_table(spark, data_dir, "prompts"))
 
 
 def pad_prompt_context_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each prompt cut or newline-padded to a fixed-length context."""
     return T.prompt_contexts(read_table(spark, data_dir, "prompts"))
 
 
@@ -100,6 +111,7 @@ def repair_contexts(ctx: DataFrame, vocab: DataFrame) -> DataFrame:
 
 
 def ngram_model_job(spark: SparkSession, data_dir: str, n: int = 3) -> DataFrame:
+    """Next-token counts and probabilities for every context of order 0 .. n-1."""
     return NG.ngram_model(T.doc_token_arrays(_docs(spark, data_dir)), n)
 
 

@@ -24,18 +24,22 @@ def _with_target(df: DataFrame) -> DataFrame:
 
 
 def bootstrap_sample_job(spark: SparkSession, data_dir: str, seed: int = 0) -> DataFrame:
+    """A seeded sample of digit vectors drawn with replacement (2% by default)."""
     return S.bootstrap_sample(_vectors(spark, data_dir), "vec_id", seed)
 
 
 def train_test_split_job(spark: SparkSession, data_dir: str, seed: int = 0, test_size: float = 0.2) -> DataFrame:
+    """Digit vectors split into exact-size training and test parts from a seed."""
     return S.train_test_split(_vectors(spark, data_dir), "vec_id", seed, test_size)
 
 
 def nested_size_samples_job(spark: SparkSession, data_dir: str, seed: int = 0) -> DataFrame:
+    """Nested samples at 10%, 20%, ... 100% of the digit vectors."""
     return S.nested_size_samples(_vectors(spark, data_dir), "vec_id", seed)
 
 
 def nearest_vectors_job(spark: SparkSession, data_dir: str, k: int = 5) -> DataFrame:
+    """Each digit vector's k nearest other vectors by Euclidean distance."""
     v = _vectors(spark, data_dir).cache()
     return NB.knn(v, v, k).select(F.col("query_id").alias("vec_id"), "rank", "neighbor_id", "distance")
 
@@ -50,6 +54,7 @@ def knn_predictions(train: DataFrame, queries: DataFrame, k: int = 5, group_col:
 
 
 def knn_regressor_job(spark: SparkSession, data_dir: str, k: int = 5) -> DataFrame:
+    """Unlabelled vectors placed by the distance-weighted 5 nearest labelled vectors."""
     v = _with_target(_vectors(spark, data_dir)).cache()
     train = v.where(F.col("label").isNotNull())
     queries = v.where(F.col("label").isNull())
@@ -57,6 +62,7 @@ def knn_regressor_job(spark: SparkSession, data_dir: str, k: int = 5) -> DataFra
 
 
 def distance_r2_job(spark: SparkSession, data_dir: str, k: int = 5) -> DataFrame:
+    """Distance-R² of the nearest-neighbour placements of the unlabelled vectors."""
     v = _with_target(_vectors(spark, data_dir)).cache()
     preds = knn_predictions(v.where(F.col("label").isNotNull()), v.where(F.col("label").isNull()), k)
     scored = preds.join(v.select(F.col("vec_id").alias("query_id"), "y"), "query_id")
@@ -65,6 +71,7 @@ def distance_r2_job(spark: SparkSession, data_dir: str, k: int = 5) -> DataFrame
 
 def repeated_holdout_job(spark: SparkSession, data_dir: str, trials: int = 100, test_size: float = 0.2,
                          k: int = 5) -> DataFrame:
+    """Distance-R² of the nearest-neighbour regressor over seeded 80/20 splits."""
     return repeated_holdout(_with_target(_vectors(spark, data_dir)), trials, test_size, k)
 
 
@@ -123,6 +130,7 @@ def repeated_holdout(v: DataFrame, trials: int = 100, test_size: float = 0.2, k:
 
 
 def digit_tree_classifier_job(spark: SparkSession, data_dir: str, seed: int = DIGIT_SPLIT_SEED) -> DataFrame:
+    """A ten-class tree on labelled digit vectors, scored on a held-out fifth."""
     labelled = _vectors(spark, data_dir).where(F.col("label").isNotNull()).cache()
     parts = S.train_test_split(labelled, "vec_id", seed, 0.2)
     data = SV.with_vector(labelled.join(parts, "vec_id")).withColumn("lbl", F.col("label").cast("double")).cache()
@@ -133,17 +141,20 @@ def digit_tree_classifier_job(spark: SparkSession, data_dir: str, seed: int = DI
 
 
 def tree_regressor_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Regression trees from features to the 2-D target, placing unlabelled vectors."""
     v = SV.with_vector(_with_target(_vectors(spark, data_dir))).cache()
     models = SV.fit_tree_regressors(v.where(F.col("label").isNotNull()), 2)
     return SV.predict_dims(models, v.where(F.col("label").isNull()), ["vec_id"])
 
 
 def lasso_regressor_job(spark: SparkSession, data_dir: str, alpha: float = 1.0) -> DataFrame:
+    """L1-penalised linear coefficients from features to each target dimension."""
     v = SV.with_vector(_with_target(_vectors(spark, data_dir))).where(F.col("label").isNotNull()).cache()
     return SV.coefficient_rows(spark, SV.fit_lasso(v, 2, alpha))
 
 
 def neighbor_affinities_job(spark: SparkSession, data_dir: str, perplexity: float = 30.0) -> DataFrame:
+    """Symmetric t-SNE neighbour affinities of the digit vectors."""
     from orrery.models.tsne import neighbor_affinities
 
     return neighbor_affinities(_vectors(spark, data_dir).select("vec_id", "features").cache(), perplexity)
