@@ -161,10 +161,8 @@ def _draw(keyed: DataFrame, parts: dict[str, int]) -> dict[str, list[tuple[int,
         cells = (keyed.join(F.broadcast(need), "_set")
                  .where((F.col("size") <= F.col("_left")) & (F.col("_draw") >= F.col("_from")))
                  .groupBy("_set", "_left", "_draw").agg(F.sum("size").alias("words")))
-        # at most CELLS rows of a set are left to order here, however many documents it holds
-        upto = F.sum("words").over(Window.partitionBy("_set").orderBy("_draw"))
         taken = {row["_set"]: row for row in
-                 cells.withColumn("upto", upto).where(F.col("upto") <= F.col("_left"))
+                 _running_total(cells).where(F.col("upto") <= F.col("_left"))
                  .groupBy("_set").agg(F.max("_draw").alias("cell"), F.max("upto").alias("words")).collect()}
         for key, words in left.items():
             if key in taken:
@@ -174,6 +172,20 @@ def _draw(keyed: DataFrame, parts: dict[str, int]) -> dict[str, list[tuple[int,
     return cuts
 
 
+def _running_total(cells: DataFrame) -> DataFrame:
+    """``cells`` with ``upto``: the words of the set's cells up to and with this one.
+
+    Blocks of cells are added up first, so that no task orders more than a few
+    hundred rows of a set, however many documents it holds.
+    """
+    cells = cells.withColumn("_block", F.shiftright("_draw", 8))
+    blocks = cells.groupBy("_set", "_block").agg(F.sum("words").alias("in_block"))
+    before = F.sum("in_block").over(Window.partitionBy("_set").orderBy("_block")) - F.col("in_block")
+    inside = F.sum("words").over(Window.partitionBy("_set", "_block").orderBy("_draw"))
+    return (cells.join(blocks.withColumn("before", before).drop("in_block"), ["_set", "_block"])
+            .withColumn("upto", F.col("before") + inside))
+
+
 def mix_sources(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", source_col: str = "source",
                 seed: int = 0) -> tuple[DataFrame, DataFrame]:
     """Sizes and mix of documents that have one source each, at the default weights.
