@@ -32,7 +32,7 @@ def connected_components(edges: DataFrame) -> DataFrame:
     the checkpoint folder, so a lost executor does not undo the ones before.
     """
     edges = (edges.where(F.col("node") != F.col("low"))
-             .select(F.greatest("node", "low").alias("node"), F.least("node", "low").alias("low")).distinct())
+             .select(F.greatest("node", "low").alias("node"), F.least("node", "low").alias("low")).distinct().checkpoint())
     seen = None
     while True:
         edges = _star(_large_star(edges)).checkpoint()
