@@ -191,7 +191,8 @@ def judge_perplexity(docs: DataFrame, trusted: DataFrame, id_col: str = "doc_id"
     held_out = F.pmod(F.xxhash64("id"), F.lit(10)) == 0
     texts = docs.select(F.col(id_col).alias("id"), F.col(lang_col).alias("lang"), F.col(text_col).alias("text"))
     ids = trusted.select(F.col(id_col).alias("id")).dropna().distinct()
-    model = fit_model(texts.join(ids.where(~held_out), "id", "left_semi"), "text", order)
+    # the ids grow with the corpus: the join must not start out as a broadcast and change its kind later
+    model = fit_model(texts.join(ids.where(~held_out).hint("merge"), "id", "left_semi"), "text", order)
     symbols = F.length(F.regexp_replace("text", r"(?U)\s+", "")) + F.regexp_count("text", F.lit(r"(?U)\S+"))
     scored = (texts.select("id", "lang", F.coalesce(symbols, F.lit(0)).alias("n_symbols"),
                            log_probability(F.col("text"), model, order).alias("log_p"))
