@@ -136,6 +136,7 @@ def add_copies(docs: DataFrame, plan: DataFrame, seed: int = 0) -> DataFrame:
 
     Needs the columns that ``plan_mix`` reads, with the same seed, and keeps all
     others.  Rows with equal id and size are drawn alike.  The text is not shuffled.
+    Documents are taken whole, so one that outweighs its source's target can leave it short.
     """
     drawn = F.exists("_cuts", lambda c: (F.col("size") <= c["most"]) & (F.col("_draw") < c["cell"]))
     return (_keyed(docs, seed).join(F.broadcast(plan), "_set", "left")
