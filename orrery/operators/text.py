@@ -104,8 +104,8 @@ def non_letter_chars(docs: DataFrame) -> DataFrame:
 
 # --------------------------------------------------------------- id lookups
 def encode_positions(units: DataFrame, vocab: DataFrame, keys: list[str]) -> DataFrame:
-    """Attach ``token_id`` to rows ``(*keys, pos, token)`` by a salted join."""
-    return salted_lookup(units, vocab.select("token", "token_id"), "token", keys + ["pos"])
+    """Attach ``token_id`` to rows ``(*keys, pos, token)`` by a salted join; unknown tokens get null."""
+    return salted_lookup(units, vocab.select("token", "token_id"), "token", keys + ["pos"], how="left")
 
 
 def _ids_per_doc(token_rows: DataFrame, vocab: DataFrame) -> DataFrame:

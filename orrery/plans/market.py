@@ -170,7 +170,7 @@ def merge_bar_reloads(bars: DataFrame, table_dir: str) -> DataFrame:
     The newer load wins per ``(symbol, bar_date)`` (then the greater source
     file, then the greater values, nulls lowest).  Merged batches are recorded
     in a commit log next to the table, so a restart resumes after the last
-    one, and merging a batch again changes nothing.  The table is partitioned
+    one; a batch that has grown since is merged again, and merging again changes nothing.  The table is partitioned
     by the bar's year, and a batch rewrites only the years it touches.
     """
     from orrery.functions.columns import nan_to_null, utc_date
@@ -182,14 +182,15 @@ def merge_bar_reloads(bars: DataFrame, table_dir: str) -> DataFrame:
         .withColumn("bar_year", F.year("bar_date")).withColumn("_batch", utc_date("loaded_at"))
     log_dir = os.path.join(table_dir, "_merged_batches")
     data_dir = os.path.join(table_dir, "bars")
-    done = {e["batch"] for e in U.read_log(spark, log_dir)}
-    batches = [r._batch for r in cleaned.select("_batch").distinct().orderBy("_batch").collect()]
-    for day in batches:
-        if str(day) in done:
+    done = [(e["batch"], e.get("rows"), e.get("latest")) for e in U.read_log(spark, log_dir)]
+    batches = (cleaned.groupBy("_batch").agg(F.count("*").alias("n"), F.max(F.unix_micros("loaded_at")).alias("latest"))
+               .orderBy("_batch").collect())
+    for day, rows, latest in batches:
+        if (str(day), rows, latest) in done:
             continue
         batch = cleaned.where(F.col("_batch") == F.lit(day)).drop("_batch")
         U.upsert(spark, data_dir, batch, ["symbol", "bar_date"], BAR_ORDER, ["bar_year"])
-        U.append_log(spark, log_dir, [{"batch": str(day)}])
+        U.append_log(spark, log_dir, [{"batch": str(day), "rows": rows, "latest": latest}])
     return (spark.read.parquet(data_dir)
             .select("symbol", "bar_date", *B.BAR_COLS, "loaded_at"))
 

@@ -10,18 +10,18 @@ from pyspark.sql import SparkSession
 CHECKPOINT_CONF = "spark.checkpoint.dir"
 
 
-def build_session(master: str = "local[*]", app_name: str = "orrery",
-                  shuffle_partitions: int = 8, checkpoint_dir: str | None = None,
+def build_session(master: str | None = None, app_name: str = "orrery",
+                  shuffle_partitions: int | None = None, checkpoint_dir: str | None = None,
                   extra: dict | None = None) -> SparkSession:
     """Create (or reuse) a session with settings suited to these jobs.
 
     AQE is on so that shuffle partitions are coalesced and skewed joins split at
     run time; the UI is off because batch jobs never need it.  A checkpoint
-    folder is set only when the caller passes one (a cluster names its own).
+    folder, the master and the number of shuffle partitions are set only when the
+    caller passes them (a cluster names its own).
     """
     builder = (
-        SparkSession.builder.master(master).appName(app_name)
-        .config("spark.sql.shuffle.partitions", str(shuffle_partitions))
+        SparkSession.builder.appName(app_name)
         .config("spark.sql.adaptive.enabled", "true")
         .config("spark.sql.adaptive.coalescePartitions.enabled", "true")
         .config("spark.sql.adaptive.skewJoin.enabled", "true")
@@ -29,6 +29,10 @@ def build_session(master: str = "local[*]", app_name: str = "orrery",
         .config("spark.sql.execution.arrow.pyspark.enabled", "true")
         .config("spark.ui.enabled", "false")
     )
+    if master:
+        builder = builder.master(master)
+    if shuffle_partitions:
+        builder = builder.config("spark.sql.shuffle.partitions", str(shuffle_partitions))
     if checkpoint_dir:
         builder = builder.config(CHECKPOINT_CONF, checkpoint_dir)
     for key, value in (extra or {}).items():
