@@ -46,9 +46,17 @@ def epoch_to_utc_ntz(seconds) -> Column:
                            F.lit("1970-01-01 00:00:00").cast("timestamp_ntz"))
 
 
+def known_zone(zone) -> Column:
+    """``zone`` if it names a time zone, else null."""
+    zone = col(zone)
+    parses = F.concat(F.lit("2000-01-01 00:00:00 "), zone).try_cast("timestamp").isNotNull()
+    return F.when(zone.rlike(r"^\S+$") & parses, zone)
+
+
 def epoch_to_local(seconds, zone) -> Column:
-    """Epoch seconds as wall-clock time (TIMESTAMP_NTZ) in the zone named by ``zone``."""
-    return F.convert_timezone(F.lit("UTC"), col(zone), epoch_to_utc_ntz(seconds))
+    """Epoch seconds as wall-clock time (TIMESTAMP_NTZ) in the zone named by ``zone``;
+    null if there is no such zone."""
+    return F.convert_timezone(F.lit("UTC"), known_zone(zone), epoch_to_utc_ntz(seconds))
 
 
 def utc_date_of_epoch(seconds) -> Column:

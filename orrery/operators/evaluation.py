@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from orrery.functions.stats import (beta_highest_density, beta_log_density, beta_quantile)
-from orrery.operators.ranking import positions
+from orrery.operators.ranking import sorted_index
 
 
 def scored_outcomes(outcomes: DataFrame) -> DataFrame:
@@ -131,7 +131,7 @@ def kept_draws(draws: DataFrame) -> DataFrame:
 def summarize_draws(draws: DataFrame, prob: float = 0.95) -> DataFrame:
     """Mean, sample sd, exact median and narrowest ``prob`` interval per run.
 
-    Positions come from :func:`positions`, so no run is ever sorted in one task.
+    Positions come from :func:`sorted_index`, so no run is ever sorted in one task.
     The narrowest interval pairs position ``i`` with ``i + m`` (``m =
     floor(prob·n)``) through an equi-join on ``(run_id, position)`` and keeps
     the least width, ties to the smallest ``i``."""
@@ -140,7 +140,7 @@ def summarize_draws(draws: DataFrame, prob: float = 0.95) -> DataFrame:
         F.count(F.lit(1)).cast("bigint").alias("n"),
         F.avg("value").alias("mean"),
         F.stddev_samp("value").alias("sd"))
-    ranked = positions(kept, "value", ["draw_id"], ["run_id"], out_col="pos") \
+    ranked = sorted_index(kept, ["value", "draw_id"], "pos", ["run_id"]) \
         .join(stats.select("run_id", "n"), "run_id")
     ranked = ranked.cache()
     mid = ranked.where((F.col("pos") == F.floor((F.col("n") - 1) / 2))

@@ -1,13 +1,9 @@
 """Exact positions of rows in an order, computed without sending a whole group
 (or the whole table) to one task.
 
-Each group's order values are cut into ranges at approximate quantiles (a
-mergeable sketch, so the cut points come from a partial + final aggregate).
-Rows are counted per range, the counts give each range's offset, and a row
-number inside the range completes the position.  A range holds about
-``1/buckets`` of its group, so a group holding a third of all rows is still
-spread over ``buckets`` tasks; a window over one small range is all that is
-ever sorted in one place.
+One sort range-partitions the rows by group and order value, so a group holding
+a third of all rows is spread over many tasks.  Rows are counted per group and
+partition, and the running counts tell where each partition starts.
 """
 
 from __future__ import annotations
@@ -15,67 +11,31 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from orrery.session import checkpoint_dir
 
-def positions(df: DataFrame, order_col: str, tiebreak_cols: list[str] | None = None,
-              group_cols: list[str] | None = None, buckets: int | None = None,
-              out_col: str = "position", rows_per_range: int = 1_000_000) -> DataFrame:
-    """Add ``out_col``: the 0-based position of each row within its group when
-    ordered by ``order_col`` and then ``tiebreak_cols`` (ascending).
 
-    The tie-break columns must make the order total for the positions to be
-    deterministic.  Rows whose order value is null sort first.  By default the
-    number of ranges grows with the row count (about ``rows_per_range`` rows
-    per range for the whole table, at least 64).
-    """
-    if buckets is None:
-        df = df.persist()
-        buckets = int(min(20000, max(64, -(-df.count() // rows_per_range))))
-    if not group_cols:
-        # The whole table is one group; its cut points are a single small row.
-        whole = df.withColumn("_all", F.lit(0))
-        return positions(whole, order_col, tiebreak_cols, ["_all"], buckets, out_col,
-                         rows_per_range).drop("_all")
-    group_cols = list(group_cols)
-    tiebreak_cols = list(tiebreak_cols or [])
-    fractions = [i / buckets for i in range(1, buckets)]
-    cuts = df.groupBy(*group_cols).agg(
-        F.percentile_approx(F.col(order_col).cast("double"), fractions, max(10000, 4 * buckets)).alias("_cuts"))
-    with_cuts = df.join(cuts, group_cols, "inner")
-    # Range number: how many cut points lie strictly below the value.  Equal
-    # values always share a range, so ties are ordered inside one range.
-    value = F.col(order_col).cast("double")
-    ranged = with_cuts.withColumn(
-        "_range", F.when(value.isNull(), F.lit(-1))
-        .otherwise(F.size(F.filter("_cuts", lambda c: c < value)))).drop("_cuts")
-    counts = ranged.groupBy(*group_cols, "_range").agg(F.count(F.lit(1)).alias("_n"))
-    before = Window.partitionBy(*group_cols).orderBy("_range") \
-        .rowsBetween(Window.unboundedPreceding, -1)
-    offsets = counts.select(*group_cols, "_range",
-                            F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_offset"))
-    within = Window.partitionBy(*group_cols, "_range").orderBy(order_col, *tiebreak_cols)
-    return (ranged.join(offsets, [*group_cols, "_range"], "inner")
-            .withColumn(out_col, (F.col("_offset") + F.row_number().over(within) - 1).cast("bigint"))
-            .drop("_range", "_offset"))
-
-
-def sorted_index(df: DataFrame, order_cols: list[str], out_col: str = "index") -> DataFrame:
+def sorted_index(df: DataFrame, order_cols: list[str], out_col: str = "index",
+                 group_cols: list[str] | None = None) -> DataFrame:
     """Add a dense 0-based index in the order of ``order_cols`` (which must be a
-    total order) over the whole table.
+    total order) over the whole table, or within each group.
 
-    A global sort range-partitions the rows (Spark samples the range bounds),
-    so partition ``p`` holds the ``p``-th range in order.  Rows are counted per
-    partition, the running counts give each partition's offset, and the row's
-    place inside its partition completes the index; no window ever sees more
-    than the small table of partition counts.
+    Nulls sort first, and rows whose group is null form a group.  The sorted rows are
+    checkpointed, because a second sort could cut the ranges elsewhere.
     """
-    ordered = (df.orderBy(*order_cols)
+    checkpoint_dir(df.sparkSession)
+    groups = list(group_cols or [])
+    ordered = (df.orderBy(*groups, *order_cols)
                .withColumn("_pid", F.spark_partition_id())
                .withColumn("_mid", F.monotonically_increasing_id())
-               .persist())
-    counts = ordered.groupBy("_pid").agg(F.count(F.lit(1)).alias("_n"), F.min("_mid").alias("_first"))
-    before = Window.orderBy("_pid").rowsBetween(Window.unboundedPreceding, -1)
-    offsets = counts.select("_pid", "_first",
-                            F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_offset"))
-    return (ordered.join(F.broadcast(offsets), "_pid")
-            .withColumn(out_col, (F.col("_offset") + F.col("_mid") - F.col("_first")).cast("bigint"))
-            .drop("_pid", "_mid", "_first", "_offset"))
+               .checkpoint())
+    counts = ordered.groupBy("_pid", *groups).agg(F.count(F.lit(1)).alias("_n"), F.min("_mid").alias("_first"))
+    before = Window.partitionBy(*groups).orderBy("_pid").rowsBetween(Window.unboundedPreceding, -1)
+    shifts = counts.select(
+        F.col("_pid").alias("_at"), *[F.col(g).alias(f"_group_{g}") for g in groups],
+        (F.coalesce(F.sum("_n").over(before), F.lit(0)) - F.col("_first")).alias("_shift"))
+    same = F.col("_pid") == F.col("_at")
+    for g in groups:
+        same = same & F.col(g).eqNullSafe(F.col(f"_group_{g}"))
+    # without groups there is one row per partition, which is always small
+    return (ordered.join(shifts if groups else F.broadcast(shifts), same)
+            .select(*df.columns, (F.col("_mid") + F.col("_shift")).cast("bigint").alias(out_col)))

@@ -9,13 +9,13 @@ vocabularies, counts and lookups shuffle.  Token-to-id lookups go through
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from orrery.functions import text as TX
 from orrery.functions.columns import hash_key
 from orrery.operators.joins import salted_lookup
-from orrery.operators.ranking import positions, sorted_index
+from orrery.operators.ranking import sorted_index
 
 
 # ------------------------------------------------------------------- tokens
@@ -171,13 +171,13 @@ def char_sequence_examples(docs: DataFrame, length: int = 100, vocab: DataFrame
 def shuffle_batches(examples: DataFrame, seed: int = 0, epochs: int = 2, batch_size: int = 480) -> DataFrame:
     """Each epoch puts every example at a distinct position in an order drawn
     from ``(seed, epoch)``; ``batch = position div batch_size``.  Positions come
-    from per-epoch ranges of the hash draw, so no epoch is sorted in one task."""
+    from one range-partitioned sort, so no epoch is sorted in one task."""
     keyed = (examples.select("doc_id", "pos")
              .withColumn("epoch", F.explode(F.sequence(F.lit(0), F.lit(epochs - 1))))
              .withColumn("_h", hash_key(F.concat_ws(":", F.lit(str(seed)), F.col("epoch").cast("string")),
                                         F.concat_ws(":", F.col("doc_id").cast("string"),
                                                     F.col("pos").cast("string")))))
-    placed = positions(keyed, "_h", ["doc_id", "pos"], ["epoch"], out_col="position")
+    placed = sorted_index(keyed, ["_h", "doc_id", "pos"], "position", ["epoch"])
     return placed.select("doc_id", "pos", F.col("epoch").cast("int"),
                          F.floor(F.col("position") / batch_size).cast("bigint").alias("batch"),
                          F.pmod(F.col("position"), F.lit(batch_size)).cast("int").alias("slot"))
@@ -204,72 +204,56 @@ def prompt_contexts(prompts: DataFrame, word_length: int = 10, char_length: int
     return p.select("prompt_id", "unit", context.alias("context"))
 
 
-def _one_deletes(w):
-    """Every string made by deleting one character of ``w``."""
-    n = F.length(w)
-    return F.when(n > 0, F.transform(F.sequence(F.lit(1), n), lambda i: F.concat(
-        w.substr(F.lit(1), i - 1), w.substr(i + 1, F.lit(1 << 30))))).otherwise(F.array().cast("array<string>"))
+def _piece(length: Column, i: Column, pieces: int) -> tuple[Column, Column]:
+    """Start (from 0) and length of piece ``i`` of a text cut into ``pieces`` nearly equal parts."""
+    start, end = F.floor(length * i / pieces), F.floor(length * (i + 1) / pieces)
+    return start.cast("int"), (end - start).cast("int")
 
 
-def deletion_variants(col, max_deletes: int):
-    """``col`` and every string made from it by deleting up to ``max_deletes`` characters."""
-    c = F.col(col) if isinstance(col, str) else col
-    layers = [F.array(c)]
-    current = F.array(c)
-    for _ in range(max_deletes):
-        current = F.array_distinct(F.flatten(F.transform(current, _one_deletes)))
-        layers.append(current)
-    return F.array_distinct(F.flatten(F.array(*layers)))
+def _close_pairs(words: DataFrame, tokens: DataFrame, distance: int) -> DataFrame:
+    """Pairs ``(word, token)``, among them all within ``distance`` edits.
+
+    A token is cut into ``distance + 1`` pieces.  Each edit spoils one piece at most, so one
+    stands unchanged in the word, moved by no more than ``distance`` characters.
+    """
+    pieces, i, shift = distance + 1, F.col("piece"), F.col("shift")
+    start, size = _piece(F.col("tlen"), i, pieces)
+    cut = tokens.withColumn("piece", F.explode(F.sequence(F.lit(0), F.lit(distance))))
+    token_keys = cut.select("token", "tlen", "piece", F.substring("token", start + 1, size).alias("part"))
+    looked_up = (words.withColumn("tlen", F.explode(F.sequence(F.greatest(F.col("wlen") - distance, F.lit(0)),
+                                                               F.col("wlen") + distance)))
+                 .withColumn("piece", F.explode(F.sequence(F.lit(0), F.lit(distance))))
+                 .withColumn("shift", F.explode(F.sequence(F.lit(-distance), F.lit(distance))))
+                 .where((start + shift >= 0) & (start + shift + size <= F.col("wlen"))))
+    word_keys = looked_up.select("word", "tlen", "piece", F.substring("word", start + shift + 1, size).alias("part"))
+    return word_keys.distinct().join(token_keys, ["tlen", "piece", "part"]).select("word", "token").distinct()
 
 
 def nearest_words(words: DataFrame, vocab: DataFrame, word_col: str = "word",
-                  max_deletes: int = 2, radii: tuple[int, ...] = (4, 8, 16)) -> DataFrame:
+                  distances: tuple[int, ...] = (1, 2, 4), blocks: int = 64) -> DataFrame:
     """For each distinct word, the vocabulary token at least edit distance,
     ties to the smallest token; a newline with null distance for an empty
     vocabulary.  The answer is exact.
 
-    First stage, for D = 1 .. ``max_deletes``: when the edit distance of a word
-    and a token is at most D, deleting at most D characters from each gives
-    a common string.  Words and tokens are expanded into their deletion
-    variants and equi-joined on them, so only pairs sharing a variant are
-    compared; a word whose best distance found is <= D is final.
-    Second stage, for the rare words left: rounds of growing radius r compare
-    a word with the tokens whose length is within r of its own (edit distance
-    is at least the length difference), a best distance <= r being final.
-    Words still open are compared with every token.
+    For each of ``distances`` in turn, a word is compared with the tokens that share a
+    piece with it (:func:`_close_pairs`); a best distance within that limit is final.
+    The few words still open, which no token resembles, are compared with every token,
+    the vocabulary being dealt into ``blocks``.
     """
-    toks = vocab.select("token", F.length("token").alias("tlen")).checkpoint(eager=True)
-    pending = words.select(F.col(word_col).alias("word")).distinct() \
-        .withColumn("wlen", F.length("word")).checkpoint(eager=True)
+    toks = vocab.select("token", F.length("token").alias("tlen")).checkpoint()
+    pending = words.select(F.col(word_col).alias("word")).distinct().withColumn("wlen", F.length("word")).checkpoint()
+    nearest = F.min(F.when(F.col("token").isNotNull(), F.struct(F.levenshtein("word", "token").alias("d"), "token")))
     found = []
-
-    def settle(cand: DataFrame, limit: int):
-        nonlocal pending
-        best = cand.groupBy("word").agg(F.min(F.struct(F.levenshtein("word", "token").alias("d"),
-                                                       "token")).alias("b"))
-        done = best.where(F.col("b.d") <= limit).select(
-            "word", F.col("b.token").alias("nearest"), F.col("b.d").cast("int").alias("distance"))
-        found.append(done.checkpoint(eager=True))
-        pending = pending.join(found[-1].select("word"), "word", "left_anti").checkpoint(eager=True)
-
-    for d in range(1, max_deletes + 1):
-        if pending.isEmpty():
-            break
-        token_keys = toks.select("token", F.explode(deletion_variants("token", d)).alias("v"))
-        word_keys = pending.select("word", F.explode(deletion_variants("word", d)).alias("v"))
-        settle(word_keys.join(token_keys, "v").select("word", "token").distinct(), d)
-    for radius in radii:
+    for distance in distances:
         if pending.isEmpty():
             break
-        band = pending.withColumn("tlen", F.explode(F.sequence(
-            F.greatest(F.col("wlen") - radius, F.lit(0)), F.col("wlen") + radius)))
-        settle(band.join(toks, "tlen").select("word", "token"), radius)
-    every = toks.select("token").withColumn("_all", F.lit(0))
-    rest = (pending.withColumn("_all", F.lit(0)).join(every, "_all", "left")
-            .groupBy("word").agg(F.min(F.when(F.col("token").isNotNull(), F.struct(
-                F.levenshtein("word", "token").alias("d"), "token"))).alias("b"))
-            .select("word", F.coalesce(F.col("b.token"), F.lit("\n")).alias("nearest"),
-                    F.col("b.d").cast("int").alias("distance")))
+        best = _close_pairs(pending, toks, distance).groupBy("word").agg(nearest.alias("b"))
+        found.append(best.where(F.col("b.d") <= distance).checkpoint())
+        pending = pending.join(found[-1], "word", "left_anti").checkpoint()
+    dealt = toks.select("token", F.pmod(F.xxhash64("token"), F.lit(blocks)).cast("int").alias("block"))
+    rest = (pending.select("word", F.explode(F.sequence(F.lit(0), F.lit(blocks - 1))).alias("block"))
+            .join(dealt, "block", "left").groupBy("word").agg(nearest.alias("b")))
     for part in found:
         rest = rest.unionByName(part)
-    return rest
+    return rest.select("word", F.coalesce(F.col("b.token"), F.lit("\n")).alias("nearest"),
+                       F.col("b.d").cast("int").alias("distance"))

@@ -10,7 +10,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from orrery.functions.columns import epoch_bucket, utc_date
+from orrery.functions.columns import epoch_bucket, epoch_to_local, utc_date
+from orrery.operators.joins import salted_lookup
 
 TICK_COLS = ["symbol", "ts", "tick_id", "seq", "price", "size", "venue", "conditions", "received_at"]
 
@@ -75,3 +76,19 @@ def daily_bars_from_ticks(ticks: DataFrame) -> DataFrame:
     """Daily bars per symbol and UTC day."""
     bars = bars_from_ticks(ticks, utc_date("ts"), "day")
     return bars.select("symbol", "day", "open", "high", "low", "close", "volume", "trades")
+
+
+def session_bars(ticks: DataFrame, instruments: DataFrame) -> DataFrame:
+    """Daily bars of regular trading hours, dated in the local time of the symbol's exchange.
+
+    A trade is left out if any version of it was marked as outside regular hours
+    (condition ``T``).  Symbols without an instrument or a known time zone give no rows.
+    """
+    one_per_ts = (ticks.groupBy("symbol", "ts")
+                  .agg(F.max_by("price", "seq").alias("price"), F.max_by("size", "seq").alias("size"),
+                       F.max(F.coalesce(F.col("conditions") == "T", F.lit(False))).alias("off_hours"))
+                  .where(~F.col("off_hours")))
+    zones = instruments.groupBy("symbol").agg(F.max("exchange_tz").alias("zone"))
+    dated = salted_lookup(one_per_ts, zones, "symbol", ["ts"]).withColumn(
+        "session_day", F.to_date(epoch_to_local(F.unix_seconds("ts"), F.col("zone"))))
+    return ohlcv(dated.where(F.col("session_day").isNotNull()), ["symbol", "session_day"])

@@ -160,6 +160,43 @@ def direction_confidence_job(spark: SparkSession, data_dir: str) -> DataFrame:
         beta_quantile(F.lit(0.975), F.col("alpha"), F.col("beta")).alias("ci_high"))
 
 
+def next_day_forecast(bars: DataFrame) -> DataFrame:
+    """Whether the bar after each symbol's latest one will close above its open.
+
+    The tree learns from all bars that have a next one; the latest bars, whose outcome
+    is unknown, are only scored.  A symbol whose latest bar has no features gives no row.
+    """
+    from orrery.models import supervised as SV
+
+    last = bars.groupBy("symbol").agg(F.max("bar_date").alias("last_date"))
+    feats = B.direction_features(bars).join(last, "symbol")
+    data = SV.assemble(feats, B.FEATURE_COLS).withColumn("is_last", F.col("bar_date") == F.col("last_date")).cache()
+    model = SV.fit_tree_classifier(data.where(~F.col("is_last")), "target", max_depth=5, min_leaf=2)
+    return model.transform(data.where("is_last")).select(
+        "symbol", "bar_date", F.col("prediction").cast("double").alias("prediction"),
+        SV.probability_of("prob", 1).alias("prob_up"))
+
+
+def next_day_forecast_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Forecast of the next bar's direction for every symbol."""
+    return next_day_forecast(clean_daily_bars(spark, data_dir))
+
+
+def symbol_returns_panel_job(spark: SparkSession, data_dir: str, symbols: list[str] | None = None) -> DataFrame:
+    """Daily returns of all (or the listed) symbols, one row per date."""
+    return B.returns_panel(clean_daily_bars(spark, data_dir), symbols)
+
+
+def return_correlations_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How closely the daily returns of every two symbols move together."""
+    return B.return_correlations(B.returns_panel(clean_daily_bars(spark, data_dir)))
+
+
+def tick_session_bars_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Bars of regular trading hours per symbol and session day of its exchange."""
+    return K.session_bars(read_table(spark, data_dir, "trade_ticks"), read_table(spark, data_dir, "instruments"))
+
+
 BAR_ORDER = ["loaded_at", "source_file", "open", "high", "low", "close", "adj_close", "volume"]
 
 

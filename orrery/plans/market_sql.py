@@ -165,3 +165,42 @@ SELECT symbol, CAST(DATE '1970-01-01' + CAST(floor(epoch(ts) / 86400) AS INTEGER
        CAST(sum(size) AS BIGINT) AS volume, CAST(count(*) AS BIGINT) AS trades
 FROM one_per_ts GROUP BY 1, 2
 """
+
+RETURNS_CTE = LATEST_BARS_CTE + """
+, returns AS (
+  SELECT symbol, bar_date, (close - open) / nullif(open, 0) AS ret FROM latest
+  WHERE (close - open) / nullif(open, 0) IS NOT NULL
+)
+"""
+
+SYMBOL_RETURNS_PANEL_SQL = RETURNS_CTE + """
+SELECT bar_date, map(list(symbol ORDER BY symbol), list(ret ORDER BY symbol)) AS returns
+FROM returns GROUP BY bar_date
+"""
+
+RETURN_CORRELATIONS_SQL = RETURNS_CTE + """
+SELECT a.symbol AS symbol_a, b.symbol AS symbol_b, count(*) AS n_days,
+       CASE WHEN stddev_pop(a.ret) * stddev_pop(b.ret) > 0 THEN corr(a.ret, b.ret) END AS correlation
+FROM returns a JOIN returns b ON a.bar_date = b.bar_date AND a.symbol < b.symbol
+GROUP BY 1, 2
+"""
+
+TICK_SESSION_BARS_SQL = """
+WITH one_per_ts AS (
+  SELECT symbol, ts, arg_max(price, seq) AS price, arg_max(size, seq) AS size
+  FROM trade_ticks GROUP BY symbol, ts HAVING NOT coalesce(bool_or(conditions = 'T'), false)
+), dated AS (
+  SELECT symbol, ts, price, size, CAST(timezone(exchange_tz, to_timestamp(epoch(ts))) AS DATE) AS session_day
+  FROM one_per_ts JOIN (SELECT symbol, max(exchange_tz) AS exchange_tz FROM instruments GROUP BY symbol) USING (symbol)
+)
+SELECT symbol, session_day, arg_min(price, ts) AS open, max(price) AS high, min(price) AS low,
+       arg_max(price, ts) AS close, CAST(sum(size) AS BIGINT) AS volume, count(*) AS trades
+FROM dated WHERE session_day IS NOT NULL GROUP BY symbol, session_day
+"""
+
+# A day closes one day after its end; the feed's time is its latest arrival.
+OPEN_DAYS_SQL = """
+WITH days AS (SELECT DISTINCT CAST(floor(epoch(ts) / 86400) AS BIGINT) AS d FROM trade_ticks WHERE ts IS NOT NULL)
+SELECT CAST(DATE '1970-01-01' + CAST(d AS INTEGER) AS DATE) AS day, to_timestamp((d + 2) * 86400) AS closes_at
+FROM days WHERE (d + 2) * 86400 > (SELECT max(epoch(received_at)) FROM trade_ticks)
+"""

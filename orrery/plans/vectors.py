@@ -79,13 +79,13 @@ def trial_splits(v: DataFrame, trials: int, test_size: float) -> DataFrame:
     """``(trial, vec_id, part)`` for trial seeds 0 .. trials-1, each split as in
     :func:`orrery.operators.sampling.train_test_split`."""
     from orrery.functions.columns import hash_key
-    from orrery.operators.ranking import positions
+    from orrery.operators.ranking import sorted_index
 
     n = v.count()
     n_test = S.holdout_count(n, test_size)
     keyed = (v.select("vec_id").withColumn("trial", F.explode(F.sequence(F.lit(0), F.lit(trials - 1))))
              .withColumn("_h", hash_key(F.concat(F.col("trial").cast("string"), F.lit(":split")), F.col("vec_id"))))
-    placed = positions(keyed, "_h", ["vec_id"], ["trial"], out_col="_pos")
+    placed = sorted_index(keyed, ["_h", "vec_id"], "_pos", ["trial"])
     return placed.select("trial", "vec_id", F.when(F.col("_pos") < n_test, "test").otherwise("train").alias("part"))
 
 
@@ -173,7 +173,7 @@ def tsne_layout_job(spark: SparkSession, data_dir: str, perplexity: float = 30.0
     from orrery.models.tsne import neighbor_affinities, tsne_layout
 
     sample = _sample_points(spark, data_dir, seed)
-    layout, _ = tsne_layout(neighbor_affinities(sample, perplexity), n_iter=n_iter, seed=seed)
+    layout, _ = tsne_layout(neighbor_affinities(sample, perplexity), sample.select("vec_id"), n_iter=n_iter, seed=seed)
     return layout.select(F.col("id").alias("vec_id"), "x", "y")
 
 

@@ -6,6 +6,7 @@ import pytest
 
 from orrery.plans import market as M
 from orrery.plans import market_sql as Q
+from orrery.plans.streams import stream_daily_bars_progress_job
 from tests.support import assert_same_rows, data_root, duck, duck_rows, spark_rows
 
 CASES = [
@@ -20,6 +21,10 @@ CASES = [
     (M.resample_ticks_job, Q.RESAMPLE_TICKS_SQL),
     (M.latest_ticks_job, Q.LATEST_TICKS_SQL),
     (M.export_symbol_csv_job, Q.EXPORT_SYMBOL_CSV_SQL),
+    (M.symbol_returns_panel_job, Q.SYMBOL_RETURNS_PANEL_SQL),
+    (M.return_correlations_job, Q.RETURN_CORRELATIONS_SQL),
+    (M.tick_session_bars_job, Q.TICK_SESSION_BARS_SQL),
+    (stream_daily_bars_progress_job, Q.OPEN_DAYS_SQL),
     (lambda spark, d: M.resample_ticks_job(spark, d, "1m"), Q.MINUTE_BARS_SQL),
 ]
 
@@ -74,3 +79,12 @@ def test_lookback_bounds(spark):
     r = spark.range(1).select(start.alias("s"), end.alias("e"), s_epoch.alias("se"), e_epoch.alias("ee")).first()
     assert (r.s, r.e) == (dt.date(2019, 2, 28), dt.date(2024, 2, 29))
     assert r.ee - r.se == (dt.date(2024, 2, 29) - dt.date(2019, 2, 28)).days * 86400
+
+
+def test_forecast_scores_only_the_latest_bars(spark):
+    bars = M.clean_daily_bars(spark, os.path.join(data_root(), "sf0.01"))
+    last = {(r.symbol, r.d) for r in bars.groupBy("symbol").agg({"bar_date": "max"}).toDF("symbol", "d").collect()}
+    rows = M.next_day_forecast(bars).collect()
+    assert rows and len({r.symbol for r in rows}) == len(rows)
+    for r in rows:
+        assert (r.symbol, r.bar_date) in last and r.prediction == float(r.prob_up > 0.5)
