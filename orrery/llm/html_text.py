@@ -4,9 +4,9 @@ Pages of a host are ordered by the path of their address and each is paired with
 the one whose path is most like its own.  Their text lines are aligned by longest
 common subsequence; what both pages share is the site's frame and is deleted.
 Elements that declare themselves as a menu, notice, advert and so on align with
-their like on the other page whatever words they carry.  Where a page marks its
-article, lines inside it are never deleted for being shared: copies and
-quotations are text too.
+their like on the other page whatever words they carry.  Two checks follow.
+Lines inside a marked article are put back, as copies and quotations are text
+too; and declared frame elements that the neighbour lacks are removed.
 """
 
 from __future__ import annotations
@@ -168,9 +168,9 @@ def main_text(lines: list[Line], neighbours: list[list[Line]]) -> str:
     """Text of a page without the lines it shares with its nearest neighbour.
 
     A neighbour that shares over half of the page's own text is a copy, which
-    shows nothing about the frame; then the next one is taken.  Frame elements
-    that the neighbour lacks go as well, and so does all that stands
-    outside a marked article.
+    shows nothing about the frame; then the next one is taken.  Lines inside a
+    marked article stay, shared or not.  Declared frame elements that the
+    neighbour lacks go as well.
     """
     marked = any(line.in_article for line in lines)
     frame_or_open = [i for i, line in enumerate(lines) if line.frame or not line.in_article]
@@ -184,7 +184,7 @@ def main_text(lines: list[Line], neighbours: list[list[Line]]) -> str:
             deleted = shared
             break
     return " ".join(line.text for i, line in enumerate(lines)
-                    if i not in deleted and not line.frame and line.in_article == marked)
+                    if i not in deleted and not line.frame)
 
 
 def _extract(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

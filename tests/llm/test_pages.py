@@ -41,6 +41,13 @@ def test_main_text(spark):
     assert html_text.extract_main_text(pages(spark, rows).limit(0)).count() == 0
 
 
+def test_comparison_decides_outside_a_marked_article():
+    page = "<p>Daily News</p><p>{0}</p><article><p>Quoted.</p><p>Story {0}.</p></article><p>All rights reserved</p>"
+    first, second = (html_text.page_lines(page.format(name)) for name in ("Foreword one", "Foreword two"))
+    assert html_text.main_text(first, [second]) == "Foreword one Quoted. Story Foreword one."
+    assert html_text.main_text(second, [first]) == "Foreword two Quoted. Story Foreword two."
+
+
 def test_url_verdicts(spark):
     rules = [Rule("allow", "com"), Rule("block", "shop.com", "/en/"), Rule("allow", "www.shop.com", "/en/")]
     cases = {
