@@ -183,14 +183,17 @@ def shuffle_batches(examples: DataFrame, seed: int = 0, epochs: int = 2, batch_s
                          F.pmod(F.col("position"), F.lit(batch_size)).cast("int").alias("slot"))
 
 
-def decode_examples(examples: DataFrame, vocab: DataFrame) -> DataFrame:
-    """Context ids plus target id back to tokens, joined and detokenised."""
-    ids = examples.select("doc_id", "pos", F.posexplode(F.concat("context", F.array("target")))
-                          .alias("k", "token_id"))
-    back = salted_lookup(ids, vocab.select("token", "token_id"), "token_id", ["doc_id", "pos", "k"])
-    return back.groupBy("doc_id", "pos").agg(
-        TX.detokenize(F.transform(F.array_sort(F.collect_list(F.struct("k", "token"))),
-                                  lambda s: s["token"])).alias("text"))
+def decode_examples(doc_ids: DataFrame, vocab: DataFrame, length: int) -> DataFrame:
+    """Readable text of every window of ``length`` ids and the id after it.
+
+    Each document's ids are turned back into tokens once, and the windows are
+    cut from those tokens."""
+    ids = doc_ids.select("doc_id", F.posexplode("ids").alias("pos", "token_id"))
+    back = salted_lookup(ids, vocab.select("token", "token_id"), "token_id", ["doc_id", "pos"], how="left")
+    tokens = back.groupBy("doc_id").agg(F.transform(F.array_sort(F.collect_list(F.struct("pos", "token"))),
+                                                    lambda s: s["token"]).alias("ids"))
+    return sequence_examples(tokens, length).select(
+        "doc_id", "pos", TX.detokenize(F.concat("context", F.array("target"))).alias("text"))
 
 
 # ------------------------------------------------------------------ prompts

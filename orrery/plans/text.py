@@ -61,7 +61,7 @@ def decode_sequences_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Word examples mapped back from ids to readable text."""
     docs = _docs(spark, data_dir)
     vocab = T.word_vocabulary(docs).cache()
-    return T.decode_examples(T.word_sequence_examples(docs, 10, vocab), vocab)
+    return T.decode_examples(T.ids_of_arrays(T.doc_token_arrays(docs), vocab), vocab, 10)
 
 
 def tokenize_prompts_job(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -124,7 +124,7 @@ def ngram_cross_entropy_job(spark: SparkSession, data_dir: str, length: int = 10
     size = F.size("tokens")
     starts = F.when(size > length, F.sequence(F.lit(length), size - 1)).otherwise(F.array().cast("array<int>"))
     examples = arrays.select(F.explode(F.transform(starts, lambda i: F.struct(
-        F.slice("tokens", i - length + 1, F.lit(length)).alias("ctx"),
+        F.slice("tokens", i - n + 2, F.lit(n - 1)).alias("ctx"),
         F.element_at("tokens", i + 1).alias("target")))).alias("e")).select("e.ctx", "e.target")
     return NG.backoff_cross_entropy(examples, counts, F.lit(float(vocab_size)), n)
 
@@ -133,8 +133,8 @@ def generate_text_job(spark: SparkSession, data_dir: str, seed: int = 0, n: int
     """Continue every prompt by sampling from the n-gram model: word prompts from
     the word model after repair (as in repair_prompts), character prompts from a
     character model with the context cut or padded to 100 characters.  Steps
-    default to 20 words or 150 characters.  ``text`` is the prompt followed by
-    the continuation, detokenised for words."""
+    default to 20 words or 150 characters.  ``text`` is the prompt as typed,
+    followed by the continuation, with the spacing around marks undone for words."""
     docs = _docs(spark, data_dir)
     prompts = read_table(spark, data_dir, "prompts").where(F.col("prompt").isNotNull()).cache()
     vocab = T.word_vocabulary(docs).select("token").cache()
@@ -154,7 +154,7 @@ def generate_text_job(spark: SparkSession, data_dir: str, seed: int = 0, n: int
     state = word_state.withColumn("unit", F.lit("word")).unionByName(chars.withColumn("unit", F.lit("char")))
     model = word_model.withColumn("unit", F.lit("word")).unionByName(char_model.withColumn("unit", F.lit("char")))
     out = NG.sample_steps(state, model, "steps", seed, n, by=["unit"])
-    word_text = TX.detokenize(F.concat(TX.prompt_tokens("prompt"), F.col("gen")))
+    word_text = TX.detokenize(F.concat(F.array("prompt"), F.col("gen")))
     char_text = F.concat(F.col("prompt"), F.array_join("gen", ""))
     return out.select("prompt_id", F.col("gen").alias("tokens"),
                       F.when(F.col("unit") == "word", word_text).otherwise(char_text).alias("text"))
