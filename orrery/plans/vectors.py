@@ -311,7 +311,7 @@ def regressor_sweep_job(spark: SparkSession, data_dir: str, trials: int = 20, te
     weights = F.array(*[F.coalesce(F.col("m")[F.lit(t)], F.lit(0.0)) for _, t, _ in problems])
     rows = v.join(member, "vec_id").select(F.col("features").alias("x"), "y", weights.alias("w"))
     theta = fit_linear_svr_many(rows, [c for c, _, _ in problems], [0.1] * len(problems),
-                                [d for _, _, d in problems], mus=(1e-1, 1e-3), max_newton=15)
+                                [d for _, _, d in problems])
     coef = {(c, t, d): theta[i] for i, (c, t, d) in enumerate(problems)}
     bc2 = spark.sparkContext.broadcast(coef)
 

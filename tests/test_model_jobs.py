@@ -47,6 +47,8 @@ def test_sweep_agrees_with_repeated_holdout(spark):
     scores = [r.r2 for r in vectors.repeated_holdout_job(spark, folder("sf0.001"), trials=2).collect()]
     assert swept["knn", 5.0].mean_r2 == pytest.approx(np.mean(scores))
     assert swept["knn", 5.0].sd_r2 == pytest.approx(np.std(scores))
+    # the targets are linear in the features: from some penalty on, a larger one changes nothing
+    assert swept["svr", 1e5].mean_r2 == pytest.approx(swept["svr", 10.0].mean_r2, abs=1e-3)
 
 
 def test_direction_tree_and_its_confidence(spark):
