@@ -4,9 +4,9 @@ Pages of a host are ordered by the path of their address and each is paired with
 the one whose path is most like its own.  Their text lines are aligned by longest
 common subsequence; what both pages share is the site's frame and is deleted.
 Elements that declare themselves as a menu, notice, advert and so on align with
-their like on the other page whatever words they carry.  Two checks follow.
-Lines inside a marked article are put back, as copies and quotations are text
-too; and declared frame elements that the neighbour lacks are removed.
+their like on the other page whatever words they carry, and stay where it has
+none.  Lines inside a marked article are put back, as copies and quotations are
+text too.
 """
 
 from __future__ import annotations
@@ -31,7 +31,6 @@ _MARKUP = re.compile(
     r"|</?[a-z!?][^>]*>", re.S | re.I)
 _NAMES = re.compile(r"""(?:^|\s)(?:class|id|role)\s*=\s*("[^"]*"|'[^']*'|[^\s"'>]+)""", re.I)
 _HIDDEN = re.compile(r"""(?:^|\s)(?:hidden(?:\s|=|/|$)|aria-hidden\s*=\s*["']?true|style\s*=\s*["'][^"']*display\s*:\s*none)""", re.I)
-_WORD = re.compile(r"[a-z]+")
 
 #: Elements that never close.
 _VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
@@ -42,13 +41,18 @@ _INLINE = frozenset("a abbr acronym b bdi bdo big cite code data del dfn em font
 _SELF_ENDING = frozenset("dd dt li option p td th tr".split())
 #: Elements that hold the article.
 _ARTICLE = frozenset(("article", "main"))
-#: Elements that are never part of it.
-_FRAME = frozenset("aside button dialog footer form head header menu nav".split())
-#: Words in a class, id or role that say the same of any other element.
-_FRAME_WORDS = frozenset(
-    "ad ads advert advertisement adverts banner breadcrumb breadcrumbs comment comments consent cookie cookies disqus footer "
-    "gdpr header masthead menu nav navbar navigation newsletter notice pagination popup promo related search share "
-    "sharing sidebar signup social sponsor sponsored subscribe toolbar widget".split())
+#: Elements that declare themselves as frame.  A form may wrap a whole page, so it does not.
+_FRAME = frozenset("aside button dialog footer head header menu nav".split())
+#: Frame elements that inside an article hold its own title and notes.
+_ARTICLE_PARTS = frozenset(("footer", "header"))
+#: Whole class names, ids and roles that say the same of any other element.
+_FRAME_NAMES = frozenset(
+    "ad ad-banner ad-box ad-container ad-slot ad-unit ad-wrapper ads adsbygoogle advert advertisement adverts banner breadcrumb "
+    "breadcrumbs comments complementary consent contentinfo cookie-banner cookie-bar cookie-consent cookie-notice cookies "
+    "disqus-thread footer gdpr header main-menu main-nav masthead menu nav navbar navigation newsletter newsletter-signup "
+    "page-footer page-header pagination popup promo related related-articles related-posts search search-form share "
+    "share-buttons sharing sidebar site-footer site-header site-nav social social-links social-share sponsor sponsored "
+    "subscribe toolbar widget".split())
 
 
 class Line(NamedTuple):
@@ -74,28 +78,45 @@ def _frame_name(tag: str, attributes: str) -> str | None:
     if _HIDDEN.search(attributes):
         return "hidden"
     for names in _NAMES.findall(attributes):
-        for word in _WORD.findall(names.lower()):
-            if word in _FRAME_WORDS:
-                return word
+        for name in names.strip("\"'").lower().replace("_", "-").split():
+            if name in _FRAME_NAMES:
+                return name
     return None
 
 
+class _Frame:
+    """A frame element, the one around it, and whether it holds the marked article."""
+
+    def __init__(self, name: str, outer: _Frame | None):
+        self.name, self.outer, self.holds_article = name, outer, False
+
+
+def _outermost(frame: _Frame | None) -> str | None:
+    """Name of the outermost frame element that does not hold the marked article."""
+    if frame is None or frame.holds_article:
+        return None
+    while frame.outer and not frame.outer.holds_article:
+        frame = frame.outer
+    return frame.name
+
+
 def page_lines(page: str) -> list[Line]:
-    """Text lines of a page in order: a line ends where a block element starts or ends."""
-    lines: list[Line] = []
+    """Text lines of a page in order: a line ends where a block element starts or ends.
+
+    Of several articles, as in lists of teasers, the one with the most text is the
+    marked one; an element around it is no frame, whatever it is called.
+    """
+    found: list[tuple[str, int, _Frame | None]] = []
     run: list[str] = []
-    open_elements: list[tuple[str, bool, str | None]] = [("", False, None)]
+    around_article: list[_Frame | None] = [None]
+    open_elements: list[tuple[str, int, _Frame | None]] = [("", 0, None)]
     at = 0
 
     def end_line() -> None:
         text = " ".join(html.unescape("".join(run)).split())
         run.clear()
-        if not text:
-            return
-        line = Line(text, *open_elements[-1][1:])
-        if line.frame and lines and lines[-1][1:] == line[1:]:
-            line = line._replace(text=f"{lines.pop().text} {text}")
-        lines.append(line)
+        if text:
+            found.append((text, *open_elements[-1][1:]))
 
     def close(tag: str) -> None:
         for depth in range(len(open_elements) - 1, 0, -1):
@@ -110,7 +131,8 @@ def page_lines(page: str) -> list[Line]:
         tag = (mark[3] or "").lower()
         if not tag:
             continue
-        frame = None if mark[2] else _frame_name(tag, mark[4])
+        article = open_elements[-1][1]
+        frame = None if mark[2] or article and tag in _ARTICLE_PARTS else _frame_name(tag, mark[4])
         if tag not in _INLINE or frame:
             end_line()
         if mark[2]:
@@ -120,10 +142,30 @@ def page_lines(page: str) -> list[Line]:
         elif tag not in _VOID:
             if tag in _SELF_ENDING and any(e[0] == tag for e in open_elements[_block_start(open_elements):]):
                 close(tag)
-            _, in_article, around = open_elements[-1]
-            open_elements.append((tag, in_article or tag in _ARTICLE, around or frame))
+            _, article, around = open_elements[-1]
+            if tag in _ARTICLE and not article:
+                article = len(around_article)
+                around_article.append(around)
+            open_elements.append((tag, article, _Frame(frame, around) if frame else around))
     run.append(page[at:])
     end_line()
+    return _resolve(found, around_article)
+
+
+def _resolve(found: list[tuple[str, int, _Frame | None]], around_article: list[_Frame | None]) -> list[Line]:
+    sizes = [0] * len(around_article)
+    for text, article, _ in found:
+        sizes[article] += len(text) if article else 0
+    holder = around_article[sizes.index(max(sizes))]
+    while holder:
+        holder.holds_article = True
+        holder = holder.outer
+    lines: list[Line] = []
+    for text, article, frame in found:
+        line = Line(text, article > 0, _outermost(frame))
+        if line.frame and lines and lines[-1][1:] == line[1:]:
+            line = line._replace(text=f"{lines.pop().text} {text}")
+        lines.append(line)
     return lines
 
 
@@ -169,14 +211,14 @@ def main_text(lines: list[Line], neighbours: list[list[Line]]) -> str:
 
     A neighbour that shares over half of the page's own text is a copy, which
     shows nothing about the frame; then the next one is taken.  Lines inside a
-    marked article stay, shared or not.  Declared frame elements that the
-    neighbour lacks go as well.
+    marked article stay, shared or not.  Declared frame elements go where the
+    neighbour has their like, or where there is no page to compare with.
     """
     marked = any(line.in_article for line in lines)
     frame_or_open = [i for i, line in enumerate(lines) if line.frame or not line.in_article]
     own = [lines[i].key for i in frame_or_open]
     words = sum(len(lines[i].text) for i in frame_or_open if not lines[i].frame)
-    deleted: set[int] = set()
+    deleted = {i for i, line in enumerate(lines) if line.frame}
     for neighbour in neighbours:
         shared = {frame_or_open[i] for i in shared_lines(
             own, [line.key for line in neighbour if line.frame or not line.in_article])}
@@ -184,7 +226,7 @@ def main_text(lines: list[Line], neighbours: list[list[Line]]) -> str:
             deleted = shared
             break
     return " ".join(line.text for i, line in enumerate(lines)
-                    if i not in deleted and not line.frame)
+                    if i not in deleted)
 
 
 def _extract(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -48,6 +48,15 @@ def test_comparison_decides_outside_a_marked_article():
     assert html_text.main_text(second, [first]) == "Foreword two Quoted. Story Foreword two."
 
 
+def test_names_alone_do_not_make_a_frame():
+    page = ("<div class='content has-sidebar'><div id='header'><p>Top {0}</p><article><header><h1>Title {0}</h1></header>"
+            "<h2 id='related-work'>Related work</h2><p>Text {0}.</p>{1}</article></div></div><div class='sidebar'>Side {0}</div>")
+    first, second = (html_text.page_lines(page.format(*own)) for own in (("one", "<p class='notice promo'>Mind this.</p>"), ("two", "")))
+    assert html_text.main_text(first, [second]) == "Top one Title one Related work Text one. Mind this."
+    teasers = "<aside><article>Teaser</article></aside><article>The story itself</article>"
+    assert html_text.main_text(html_text.page_lines(teasers), []) == "The story itself"
+
+
 def test_url_verdicts(spark):
     rules = [Rule("allow", "com"), Rule("block", "shop.com", "/en/"), Rule("allow", "www.shop.com", "/en/")]
     cases = {
