@@ -5,8 +5,9 @@ the one whose path is most like its own.  Their text lines are aligned by longes
 common subsequence; what both pages share is the site's frame and is deleted.
 Elements that declare themselves as a menu, notice, advert and so on align with
 their like on the other page whatever words they carry, and stay where it has
-none.  Lines inside a marked article are put back, as copies and quotations are
-text too.
+none.  Shared lines inside a marked article and shared long passages may be
+quotations: they are put back unless the other pages compared have them, too.
+Copies of a page show nothing about the frame and are passed over.
 """
 
 from __future__ import annotations
@@ -14,6 +15,7 @@ from __future__ import annotations
 import html
 import os
 import re
+from collections import Counter
 from collections.abc import Iterator
 from typing import NamedTuple
 
@@ -206,27 +208,58 @@ def shared_lines(own: list[str], other: list[str]) -> set[int]:
     return shared
 
 
+#: Characters from which a line is a passage of text, and not an entry of a menu.
+PASSAGE_CHARS = 100
+#: Share of their text that copies have in common.
+COPY_SHARE = 0.9
+
+
+def _size(counts: Counter) -> int:
+    return sum((len(text) + 1) * n for text, n in counts.items())
+
+
+def are_copies(page: list[Line], other: list[Line]) -> bool:
+    """Whether two pages have equal or nearly equal text.
+
+    Short lines in common are left out, as a site's menu may outweigh its stories;
+    lines that differ are compared by their words.
+    """
+    own, others = (Counter(line.text for line in lines if not line.frame) for lines in (page, other))
+    shared = own & others
+    own, others = own - shared, others - shared
+    passages = _size(Counter({text: n for text, n in shared.items() if len(text) >= PASSAGE_CHARS}))
+    sizes = passages + _size(own), passages + _size(others)
+    if min(sizes) < COPY_SHARE * max(sizes):
+        return False
+    words, other_words = (Counter(" ".join(rest.elements()).split()) for rest in (own, others))
+    return passages + _size(words & other_words) >= COPY_SHARE * max(sizes)
+
+
 def main_text(lines: list[Line], neighbours: list[list[Line]]) -> str:
     """Text of a page without the lines it shares with its nearest neighbour.
 
-    A neighbour that shares over half of the page's own text is a copy, which
-    shows nothing about the frame; then the next one is taken.  Lines inside a
-    marked article stay, shared or not.  Declared frame elements go where the
-    neighbour has their like, or where there is no page to compare with.
+    Neighbours that are copies of the page or of a nearer one are passed over.  A
+    shared line in a marked article or of ``PASSAGE_CHARS`` goes only if all the
+    others have it, too, and there is at least one: two pages may quote the same.
+    Declared frame elements go where a neighbour has their like.  With nothing to
+    compare, they all go and everything else stays.
     """
-    marked = any(line.in_article for line in lines)
-    frame_or_open = [i for i, line in enumerate(lines) if line.frame or not line.in_article]
-    own = [lines[i].key for i in frame_or_open]
-    words = sum(len(lines[i].text) for i in frame_or_open if not lines[i].frame)
-    deleted = {i for i, line in enumerate(lines) if line.frame}
+    compared: list[list[Line]] = []
     for neighbour in neighbours:
-        shared = {frame_or_open[i] for i in shared_lines(
-            own, [line.key for line in neighbour if line.frame or not line.in_article])}
-        if marked or 2 * sum(len(lines[i].text) for i in shared if not lines[i].frame) <= words:
-            deleted = shared
-            break
-    return " ".join(line.text for i, line in enumerate(lines)
-                    if i not in deleted)
+        if not any(are_copies(page, neighbour) for page in (lines, *compared)):
+            compared.append(neighbour)
+    if not compared:
+        return " ".join(line.text for line in lines if not line.frame)
+    own = [line.key for line in lines]
+    shared = [shared_lines(own, [line.key for line in neighbour]) for neighbour in compared]
+    anywhere, everywhere = set.union(*shared), set.intersection(*shared) if len(shared) > 1 else set()
+
+    def is_frame(i: int, line: Line) -> bool:
+        if line.frame:
+            return i in anywhere
+        return i in (everywhere if line.in_article or len(line.text) >= PASSAGE_CHARS else shared[0])
+
+    return " ".join(line.text for i, line in enumerate(lines) if not is_frame(i, line))
 
 
 def _extract(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

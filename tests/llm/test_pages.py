@@ -57,6 +57,23 @@ def test_names_alone_do_not_make_a_frame():
     assert html_text.main_text(html_text.page_lines(teasers), []) == "The story itself"
 
 
+def test_lines_on_every_page_leave_the_article():
+    page = "<main><p>Sign up for our letter</p><h1>{0}</h1><p>Quoted by two.</p><p>All about {0}.</p></main>"
+    first, second = (html_text.page_lines(page.format(name)) for name in ("apples", "pears"))
+    third = html_text.page_lines(page.format("plums").replace("Quoted by two.", "Own words."))
+    assert html_text.main_text(first, [second, third]) == "apples Quoted by two. All about apples."
+    assert html_text.main_text(first, [first, second]) == "Sign up for our letter apples Quoted by two. All about apples."
+
+
+def test_a_long_menu_does_not_make_copies():
+    menu = "".join(f"<li>Section {i}" for i in range(100))
+    short = [html_text.page_lines(f"<ul>{menu}</ul><p>{story}</p>") for story in ("Rain today.", "Team wins cup.")]
+    assert html_text.main_text(short[0], [short[1]]) == "Rain today."
+    story = "A long story that is told word for word on both of these pages, " * 5
+    copies = [html_text.page_lines(f"<p>{story}{day}</p>") for day in ("Monday", "Tuesday")]
+    assert html_text.main_text(copies[0], [copies[1]]) == f"{story}Monday"
+
+
 def test_url_verdicts(spark):
     rules = [Rule("allow", "com"), Rule("block", "shop.com", "/en/"), Rule("allow", "www.shop.com", "/en/")]
     cases = {
