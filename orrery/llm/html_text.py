@@ -6,7 +6,7 @@ common subsequence; what both pages share is the site's frame and is deleted.
 Elements that declare themselves as a menu, notice, advert and so on align with
 their like on the other page whatever words they carry, and stay where it has
 none.  Shared lines inside a marked article and shared long passages may be
-quotations: they are put back unless the other pages compared have them, too.
+quotations: they are put back unless a third page has them, too.
 Copies of a page show nothing about the frame and are passed over.
 """
 
@@ -239,8 +239,8 @@ def main_text(lines: list[Line], neighbours: list[list[Line]]) -> str:
     """Text of a page without the lines it shares with its nearest neighbour.
 
     Neighbours that are copies of the page or of a nearer one are passed over.  A
-    shared line in a marked article or of ``PASSAGE_CHARS`` goes only if all the
-    others have it, too, and there is at least one: two pages may quote the same.
+    shared line in a marked article or of ``PASSAGE_CHARS`` goes only if two of the
+    neighbours have it: two pages may quote the same, but three repeat a notice.
     Declared frame elements go where a neighbour has their like.  With nothing to
     compare, they all go and everything else stays.
     """
@@ -252,29 +252,64 @@ def main_text(lines: list[Line], neighbours: list[list[Line]]) -> str:
         return " ".join(line.text for line in lines if not line.frame)
     own = [line.key for line in lines]
     shared = [shared_lines(own, [line.key for line in neighbour]) for neighbour in compared]
-    anywhere, everywhere = set.union(*shared), set.intersection(*shared) if len(shared) > 1 else set()
+    pages_with = Counter(i for places in shared for i in places)
 
     def is_frame(i: int, line: Line) -> bool:
         if line.frame:
-            return i in anywhere
-        return i in (everywhere if line.in_article or len(line.text) >= PASSAGE_CHARS else shared[0])
+            return pages_with[i] > 0
+        if line.in_article or len(line.text) >= PASSAGE_CHARS:
+            return pages_with[i] > 1
+        return i in shared[0]
 
     return " ".join(line.text for i, line in enumerate(lines) if not is_frame(i, line))
 
 
+#: Runs of copies on either side whose first pages a page is compared with.
+REACH = 2
+
+
+class _Page(NamedTuple):
+    id: object
+    url: str | None
+    host: str
+    path: str
+    lines: list[Line]
+
+
+def _run_texts(runs: list[list[_Page]], at: int) -> Iterator[tuple]:
+    """Texts of a run of copies, compared with the runs around it; only its first page is kept for the others."""
+    around = [run[0] for run in runs[max(0, at - REACH):at] + runs[at + 1:at + 1 + REACH]]
+    for page in runs[at]:
+        yield page.id, page.url, main_text(page.lines, _nearest(page, around))
+    del runs[at][1:]
+
+
 def _extract(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Pages come sorted by host and path; the one before and the one after are a page's neighbours."""
+    """Pages come sorted by host and path; copies in a row form a run, however long, which is compared as one."""
     def texts() -> Iterator[tuple]:
-        before = page = None
+        runs: list[list[_Page]] = []
+        done = 0
         for batch in batches:
             for row in zip(*batch.columns):
-                page_id, url, host, path, source = (value.as_py() for value in row)
-                after = page_id, url, host, path, page_lines(source or "")
-                if page:
-                    yield page[0], page[1], main_text(page[4], _nearest(page, before, after))
-                before, page = page, after
-        if page:
-            yield page[0], page[1], main_text(page[4], _nearest(page, before, None))
+                *keys, source = (value.as_py() for value in row)
+                page = _Page(*keys, page_lines(source or ""))
+                if runs and runs[-1][0].host != page.host:
+                    for at in range(done, len(runs)):
+                        yield from _run_texts(runs, at)
+                    runs, done = [], 0
+                if runs and page.lines == runs[-1][0].lines:
+                    page = page._replace(lines=runs[-1][0].lines)  # equal pages are held once
+                elif not runs or not are_copies(runs[-1][0].lines, page.lines):
+                    runs.append([])
+                runs[-1].append(page)
+                if len(runs) - done > REACH:
+                    yield from _run_texts(runs, done)
+                    done += 1
+                    if done > REACH:
+                        del runs[0]
+                        done -= 1
+        for at in range(done, len(runs)):
+            yield from _run_texts(runs, at)
 
     held: list[tuple] = []
     size = 0
@@ -296,11 +331,9 @@ def _batch(rows: list[tuple]) -> pa.RecordBatch:
     return pa.RecordBatch.from_arrays([pa.array(column) for column in zip(*rows)], names=["id", "url", "text"])
 
 
-def _nearest(page: tuple, before: tuple | None, after: tuple | None) -> list[list[Line]]:
-    """Lines of the neighbours on the same host, the one with the longest common path first."""
-    same_host = [other for other in (before, after) if other and other[2] == page[2]]
-    same_host.sort(key=lambda other: -len(os.path.commonprefix([other[3], page[3]])))
-    return [other[4] for other in same_host]
+def _nearest(page: _Page, others: list[_Page]) -> list[list[Line]]:
+    """Lines of other pages, the one with the longest common path first."""
+    return [other.lines for other in sorted(others, key=lambda other: -len(os.path.commonprefix([other.path, page.path])))]
 
 
 def extract_main_text(pages: DataFrame, id_col: str = "page_id", url_col: str = "url", html_col: str = "html") -> DataFrame:
@@ -313,7 +346,8 @@ def extract_main_text(pages: DataFrame, id_col: str = "page_id", url_col: str =
     of each other and keep their text.  Other columns are not read.
 
     Pages are dealt out by ranges of host and path, so a large host is spread
-    over many tasks; the pages at both ends of a range have one neighbour.
+    over many tasks.  Pages are compared within their range: those at its ends with
+    pages on one side, and a range that holds only copies of one page, with none.
     """
     id_type = pages.schema[id_col].dataType
     url = F.col(url_col)

@@ -74,6 +74,13 @@ def test_a_long_menu_does_not_make_copies():
     assert html_text.main_text(copies[0], [copies[1]]) == f"{story}Monday"
 
 
+def test_runs_of_copies_are_compared_with_the_pages_around_them(spark):
+    story = "A long story that stands under many addresses of the site, word for word. " * 3
+    rows = [(f"http://a.org/{i:02}", f"{FRAME}<p>{story if 0 < i < 19 else f'Tale number {i} of its own.'}</p>") for i in range(20)]
+    found = {r.page_id: r.text for r in html_text.extract_main_text(pages(spark, rows)).collect()}
+    assert found == {i: story.strip() if 0 < i < 19 else f"Tale number {i} of its own." for i in range(20)}
+
+
 def test_url_verdicts(spark):
     rules = [Rule("allow", "com"), Rule("block", "shop.com", "/en/"), Rule("allow", "www.shop.com", "/en/")]
     cases = {
