@@ -51,8 +51,8 @@ def page_text_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def perplexity_filter_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Perplexity of every document under a model of the texts labelled good, and whether it stays."""
-    trusted = read_table(spark, data_dir, "labels").where("quality = 1")
+    """Perplexity of every document under a model of the texts labelled good and not toxic, and whether it stays."""
+    trusted = read_table(spark, data_dir, "labels").where("quality = 1 and not toxic <=> 1")
     return perplexity.judge_perplexity(read_table(spark, data_dir, "documents"), trusted)
 
 

@@ -1,7 +1,7 @@
 """Quality by perplexity under an interpolated modified Kneser-Ney model of trusted text.
 
-The model predicts each character of a word from the characters before it, and
-where the word ends.  Spark counts the n-grams of all trusted texts and joins
+The model predicts each character of a text from the characters before it, across
+the ends of words, so that order and repetition of words count.  Spark counts the n-grams of all trusted texts and joins
 each order with the next lower one to get the interpolated probabilities.
 Documents are then scored where they are, against the shards of that table.
 """
@@ -21,30 +21,35 @@ from pyspark.sql import functions as F
 START, END = "\x02", "\x03"
 #: Entries of the model that a task holds at once; a larger model is cut into shards.
 SHARD_ROWS = 2_000_000
-#: Words whose counts or scores a task holds at once.
-MEMO_WORDS = 500_000
+#: Grams whose counts or scores a task holds at once.
+MEMO_GRAMS = 1_000_000
 
 
-def _grams(words: Counter, order: int) -> pa.RecordBatch:
-    grams: Counter = Counter()
-    for word, n in words.items():
-        marked = START + word + END
-        for end in range(2, len(marked) + 1):
-            grams[marked[max(0, end - order):end]] += n
-    return pa.RecordBatch.from_arrays([pa.array(grams.keys(), pa.string()), pa.array(grams.values(), pa.int64())],
-                                      names=["gram", "n"])
+def text_grams(text: str, order: int) -> list[str]:
+    """For each character and the end of a text, it and up to ``order - 1`` characters before; white space counts as one space."""
+    words = text.split()
+    if not words:
+        return []
+    marked = START + " ".join(words) + END
+    return ([marked[:end] for end in range(2, min(order, len(marked) + 1))]
+            + [marked[i:i + order] for i in range(len(marked) - order + 1)])
 
 
 def _counter(order: int) -> Callable:
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        words: Counter = Counter()
+        grams: Counter = Counter()
+
+        def counted() -> pa.RecordBatch:
+            return pa.RecordBatch.from_arrays([pa.array(grams.keys(), pa.string()), pa.array(grams.values(), pa.int64())],
+                                              names=["gram", "n"])
+
         for batch in batches:
             for text in batch.column(0):
-                words.update(text.as_py().split())
-                if len(words) > MEMO_WORDS:
-                    yield _grams(words, order)
-                    words.clear()
-        yield _grams(words, order)
+                grams.update(text_grams(text.as_py(), order))
+                if len(grams) > MEMO_GRAMS:
+                    yield counted()
+                    grams.clear()
+        yield counted()
 
     return count
 
@@ -71,7 +76,7 @@ def fit_model(trusted: DataFrame, text_col: str = "text", order: int = 5) -> Cha
     """Kneser-Ney model of all texts of ``trusted``; null texts are left out.
 
     The highest order keeps its counts, lower ones count the different characters
-    seen before a gram, except at the start of a word, where nothing comes before.
+    seen before a gram, except at the start of a text, where nothing comes before.
     """
     counted = (trusted.select(F.col(text_col).alias("text")).dropna().mapInArrow(_counter(order), "gram string, n long")
                .groupBy("gram").agg(F.sum("n").alias("n")).checkpoint())
@@ -107,10 +112,10 @@ def _shard(context: str, shards: int) -> int:
     return crc32(context[-2:].encode("utf-8", "surrogatepass")) % shards
 
 
-class WordScores(dict):
-    """Log-probabilities of words, worked out when first asked for.
+class GramScores(dict):
+    """Log-probabilities of the last characters of grams, worked out when first asked for.
 
-    With several shards, only the characters whose context lies in this one count.
+    With several shards, only the grams whose context lies in this one count.
     """
 
     def __init__(self, grams: dict[str, float], contexts: dict[str, float], floor: float, order: int,
@@ -129,19 +134,14 @@ class WordScores(dict):
             gram = gram[1:]
         return weight * self.floor
 
-    def __missing__(self, word: str) -> float:
-        marked = START + word + END
-        total = 0.0
-        for end in range(2, len(marked) + 1):
-            gram = marked[max(0, end - self.order):end]
-            if self.shards == 1 or _shard(gram[:-1], self.shards) == self.shard:
-                total += math.log(self.probability(gram))
-        self[word] = total
-        return total
+    def __missing__(self, gram: str) -> float:
+        here = self.shards == 1 or _shard(gram[:-1], self.shards) == self.shard
+        self[gram] = score = math.log(self.probability(gram)) if here else 0.0
+        return score
 
 
 def log_probability(text: Column, model: CharacterModel, order: int = 5, shard_rows: int = SHARD_ROWS) -> Column:
-    """Log-probability of all words of a text; 0 if it has none.
+    """Log-probability of a text; 0 if it has no word.
 
     A model of more than ``shard_rows`` entries is cut into shards that are sent
     out and summed one by one, so that no table grows with the corpus.
@@ -161,29 +161,29 @@ def _shard_score(text: Column, model: CharacterModel, order: int, shard: int, sh
     grams = model.grams.where(_in_shard("gram", 1, shard, shards)).toArrow()
     contexts = model.contexts.where(_in_shard("context", 0, shard, shards)).toArrow()
     table = model.grams.sparkSession.sparkContext.broadcast((grams, contexts))
-    scores: list[WordScores] = []
+    scores: list[GramScores] = []
 
     def score(texts: pa.Array) -> pa.Array:
         if not scores:
-            scores.append(WordScores(*(dict(zip(*(column.to_pylist() for column in part.columns))) for part in table.value),
+            scores.append(GramScores(*(dict(zip(*(column.to_pylist() for column in part.columns))) for part in table.value),
                                      model_floor, order, shard, shards))
-        if len(scores[0]) > MEMO_WORDS:
+        if len(scores[0]) > MEMO_GRAMS:
             scores[0].clear()
-        return pa.array([math.fsum(map(scores[0].__getitem__, (text.as_py() or "").split())) for text in texts], pa.float64())
+        return pa.array([math.fsum(map(scores[0].__getitem__, text_grams(text.as_py() or "", order))) for text in texts], pa.float64())
 
     model_floor = model.floor
     return F.arrow_udf(score, "double")(text)
 
 
 def judge_perplexity(docs: DataFrame, trusted: DataFrame, id_col: str = "doc_id", text_col: str = "text",
-                     lang_col: str = "lang", quantile: float = 0.995, slack: float = 0.25,
+                     lang_col: str = "lang", quantile: float = 0.995, slack: float = 0.0,
                      order: int = 5) -> DataFrame:
     """One row per document: id, language, ``n_symbols``, ``perplexity``, ``threshold`` and ``kept``.
 
     ``trusted`` names the ids of trusted documents.  Nine tenths of them train the
     model; the perplexities of the others set the threshold of each language:
-    their ``quantile``, raised by the share ``slack`` because short good texts vary
-    more than the few that set it.  Documents above it are rejected, and so are texts without a
+    their ``quantile``, raised by the share ``slack``, which lets in more bad texts than
+    good ones where both are labelled.  Documents above it are rejected, and so are texts without a
     word, whose perplexity is null.  A language (null is one, too) without
     trusted text has no threshold, and its documents are kept.  Repeated rows are
     judged alike.

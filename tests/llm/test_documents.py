@@ -205,7 +205,7 @@ def test_perplexity_model(spark):
     model = perplexity.fit_model(docs.limit(len(texts)), order=4)
     grams = {r.gram: r.p for r in model.grams.collect()}
     contexts = {r.context: r.weight for r in model.contexts.collect()}
-    scores = perplexity.WordScores(grams, contexts, model.floor, 4)
+    scores = perplexity.GramScores(grams, contexts, model.floor, 4)
     symbols = [gram for gram in grams if len(gram) == 1]
     for context in ("", "k", "or", "\x02", "uma"):
         assert sum(scores.probability(context + c) for c in symbols) + scores.probability(context + "☃") == pytest.approx(1)
@@ -216,6 +216,15 @@ def test_perplexity_model(spark):
     assert not any(judged[len(texts) + i].kept for i in range(6)) and judged[len(texts) + 3].perplexity is None
 
 
+def test_perplexity_sees_order_and_repetition_of_words(spark):
+    good = "the old tree stood by the river and nobody knew how old it was"
+    words = good.split()
+    docs = documents(spark, [good] * 20 + [" ".join(words[::-1]), "the " * len(words)])
+    model = perplexity.fit_model(docs.limit(20))
+    scores = [r.p for r in docs.select(F.round(perplexity.log_probability(F.col("text"), model), 6).alias("p")).collect()]
+    assert scores[0] > scores[20] + 10 and scores[0] > scores[21] + 10
+
+
 def test_text_counts():
     text = "a b c\na b c\n\n \nx #1 <b> a b c"
     assert quality_rules.text_stats(text) == {"n_words": 12, "word_chars": 15, "n_symbols": 3, "n_dup_lines": 1, "n_repeat_words": 9}
