@@ -1,8 +1,8 @@
 """URL filter: site rules first, then a weighted vocabulary of words in the address.
 
 One automaton finds all vocabulary terms in one pass over the address.  A term
-counts only where it stands on its own, between characters that are neither
-letters nor digits.  One strict term rejects the address, and so do several
+or its plural counts only where it stands on its own, between characters that
+are neither letters nor digits.  One strict term rejects the address, and so do several
 different soft terms; a soft term alone proves nothing.
 """
 
@@ -10,22 +10,29 @@ from __future__ import annotations
 
 from collections.abc import Collection, Sequence
 from typing import NamedTuple
+from urllib.parse import unquote
 
 import pyarrow as pa
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-#: Terms that alone mark a site as adult content, gambling or spam.
-STRICT_TERMS = (
-    "bestiality", "blackjack", "camgirl", "casino", "escort-service",
-    "fuck", "hardcore-sex", "hentai", "jackpot-slots", "malware", "milf", "nude-girls", "online-casino",
-    "phishing", "porn", "porno", "pornhub", "pornography", "sex-cam", "viagra", "warez", "xvideos", "xxx")
-#: Terms that also stand in good addresses, and reject only in company.
-SOFT_TERMS = (
-    "ads", "adult", "bet", "bets", "betting", "bonus", "cams", "cash", "cheap", "cialis", "crack", "dating", "discount",
-    "download", "escort", "farm", "free", "gambling", "girls", "hot", "jackpot", "keygen", "loan", "loans", "lottery",
-    "nude", "payday", "pharmacy", "pills", "poker", "replica", "sex", "sexy", "slots", "spam", "torrent", "track",
-    "tracker", "win", "winner", "x")
+#: Terms that alone mark a site as adult content, gambling or spam, in several languages.
+STRICT_TERMS = tuple((
+    "blowjob bokep bukkake camgirl camsex cumshot deepthroat escort-service freeporn fuck fucking gangbang handjob hardcore-sex "
+    "hentai livesex milf naked-girl nude-girl porn porno pornografia pornografía pornografie pornographie pornographic "
+    "pornography pornhub pornstar putaria redtube sex-cam sexcam sexchat sexfilm sexkontakte sextape sexvideo xhamster xnxx "
+    "xvideo youporn порно "
+    "bukmacher caca-niqueis caça-níqueis canli-bahis casino casinò gluecksspiel glücksspiel gokkast gokkasten judi-online kasyno "
+    "kasyna kazino kumarhane machine-a-sous machines-a-sous onlinecasino slot-gacor slot-machine spielautomat spielautomaten "
+    "spielothek sportsbook togel tragamonedas tragaperras казино "
+    "kamagra levitra viagra warez").split())
+#: Terms of the same subjects that also stand in good addresses, and reject only in company.
+SOFT_TERMS = tuple((
+    "bdsm erotic erotica erotik erotika erotique escort fetish nackt naked nude nudity desnuda sex sexe sexo sexy sesso striptease "
+    "swinger xxx "
+    "apuesta aposta bahis bet betting bingo blackjack bookie bookmaker gambling jackpot lottery lotto poker roulette scommesse "
+    "slot sportwetten wager wetten ставки "
+    "cialis crack keygen malware payday phishing pill spam steroid torrent tramadol xanax").split())
 
 
 class Rule(NamedTuple):
@@ -57,7 +64,8 @@ def _automaton(strict: Collection[str], soft: Collection[str]):
     automaton = ahocorasick.Automaton()
     for terms, is_strict in ((soft, False), (strict, True)):
         for term in terms:
-            automaton.add_word(term, (term, is_strict))
+            for form in (term, term + "s"):
+                automaton.add_word(form, (form, term, is_strict))
     if len(automaton):
         automaton.make_automaton()
     return automaton
@@ -68,8 +76,8 @@ def vocabulary_rejects(address: str, automaton, soft_hits: int) -> bool:
     if not len(automaton):
         return False
     soft: set[str] = set()
-    for last, (term, is_strict) in automaton.iter(address):
-        start = last - len(term) + 1
+    for last, (form, term, is_strict) in automaton.iter(address):
+        start = last - len(form) + 1
         if start and address[start - 1].isalnum() or address[last + 1:last + 2].isalnum():
             continue
         if is_strict:
@@ -91,8 +99,8 @@ def judge_url(url: Column, rules: Sequence[Rule] = (), strict: Collection[str] =
     """Struct of ``host``, ``path``, ``rule`` and ``verdict`` (allow or block) for an address.
 
     The longest rule that fits decides; of equally long ones, the later in
-    code-point order.  Without a rule (null), the vocabulary decides over
-    host and path.  A url that is null, empty or lacks ``://`` has neither
+    code-point order.  Without a rule (null), the vocabulary decides over all
+    that follows ``://``, with %-escapes decoded.  A url that is null, empty or lacks ``://`` has neither
     host nor path and is allowed: nothing speaks against it.
     """
     by_host: dict[str, list[Rule]] = {}
@@ -100,15 +108,16 @@ def judge_url(url: Column, rules: Sequence[Rule] = (), strict: Collection[str] =
         by_host.setdefault(rule.host, []).append(rule)
     built: list = []
 
-    def judge(hosts: pa.Array, paths: pa.Array) -> pa.Array:
+    def judge(hosts: pa.Array, paths: pa.Array, addresses: pa.Array) -> pa.Array:
         if not built:
             built.append(_automaton(strict, soft))
         out = []
-        for host, path in zip(hosts.to_pylist(), paths.to_pylist()):
+        for host, path, address in zip(hosts.to_pylist(), paths.to_pylist(), addresses.to_pylist()):
             rule = longest_rule(host, path, by_host)
-            blocked = vocabulary_rejects((host + path).lower(), built[0], soft_hits)
+            blocked = vocabulary_rejects(unquote(address).lower(), built[0], soft_hits)
             out.append({"host": host, "path": path, "rule": str(rule) if rule else None,
                         "verdict": rule.verdict if rule else "block" if blocked else "allow"})
         return pa.array(out, pa.struct([(name, pa.string()) for name in ("host", "path", "rule", "verdict")]))
 
-    return F.arrow_udf(judge, "host string, path string, rule string, verdict string")(url_host(url), url_path(url))
+    address = F.coalesce(F.regexp_extract(url, r"(?s)^.*?://(.*)$", 1), F.lit(""))
+    return F.arrow_udf(judge, "host string, path string, rule string, verdict string")(url_host(url), url_path(url), address)

@@ -93,6 +93,14 @@ def test_url_verdicts(spark):
     assert {row.url: tuple(row.j) for row in rows} == cases
 
 
+def test_vocabulary_on_addresses_of_many_kinds(spark):
+    cases = {"http://best-casinos.org/": "block", "http://x.org/find?q=porn": "block", "http://x.org/find?q=free%20porn": "block",
+             "http://spiele.org/spielautomaten": "block", "http://x.org/poker/betting": "block", "http://x.org/bet/bets": "allow",
+             "https://tracker.debian.org/download": "allow", "http://x.org/free": "allow", "http://x.org/what-is-phishing": "allow"}
+    rows = pages(spark, [(url, None) for url in cases]).select("url", url_filter.judge_url(F.col("url"))["verdict"].alias("v")).collect()
+    assert {row.url: row.v for row in rows} == cases
+
+
 def test_archives_give_back_every_page(spark, tmp_path):
     same = "é" * 600
     rows = [("http://b.org/x", same), ("http://a.org/1", "short"), ("http://a.org/2", "short"), ("http://a.org/0?q\r\nX: 1", same),
