@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from orrery.llm import (decontamination, html_text, language_id, mixing, packing, perplexity, quality_rules, simhash,
-                        url_filter, warc)
+                        url_filter, vector_graph, warc)
 from orrery.llm.url_filter import Rule
 from orrery.session import run_folder
 from orrery.sources.tables import read_table
@@ -93,3 +93,9 @@ def quality_verdicts_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return (docs.select("doc_id", quality_rules.judge_text(F.col("text"), model).alias("judged"))
             .select("doc_id", "judged.*", failed.alias("base_failed"),
                     (~failed & (F.col("judged.content_share") >= quality_rules.LEAST_CONTENT)).alias("kept")))
+
+
+def vector_neighbours_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The 20 nearest embeddings of every twentieth one."""
+    vectors = read_table(spark, data_dir, "embeddings")
+    return vector_graph.nearest_by_graph(vectors, vectors.where("vec_id % 20 = 0"), k=20)
