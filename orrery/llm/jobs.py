@@ -5,8 +5,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from orrery.llm import (decontamination, html_text, language_id, mixing, packing, perplexity, quality_rules, simhash,
-                        url_filter, vector_graph, warc)
+from orrery.llm import (collocations, decontamination, html_text, language_id, mixing, packing, perplexity, quality_rules,
+                        simhash, url_filter, vector_graph, warc)
 from orrery.llm.url_filter import Rule
 from orrery.session import run_folder
 from orrery.sources.tables import read_table
@@ -99,3 +99,8 @@ def vector_neighbours_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """The 20 nearest embeddings of every twentieth one."""
     vectors = read_table(spark, data_dir, "embeddings")
     return vector_graph.nearest_by_graph(vectors, vectors.where("vec_id % 20 = 0"), k=20)
+
+
+def phrase_collocations_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The 2000 most telling phrases of each language."""
+    return collocations.collocations(read_table(spark, data_dir, "documents"))
