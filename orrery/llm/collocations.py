@@ -24,24 +24,33 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from orrery.operators.ranking import sorted_index
+from orrery.session import run_folder
 
 #: Words whose numbers are broadcast at once, and phrases in one broadcast trie, about 60 bytes each.
 WORDS_AT_ONCE = 2_000_000
 TRIE_PHRASES = 4_000_000
 #: Different words or phrases that a task counts before it passes its counts on.
-HELD = 1_000_000
+HELD = 300_000
 #: Positions whose phrases are counted together.
-POSITIONS = 2_000_000
+POSITIONS = 500_000
+#: Texts that are split into words together.
+TEXTS = 500
 #: What ends a piece of text; phrases don't run across it.
 BREAKS = b".,;:!?\n\x0b\x0c\r"
 _TO_SPACES = bytes.maketrans(BREAKS + b"\t", b" " * (len(BREAKS) + 1))
 _TO_LINES = bytes.maketrans(BREAKS + b"\t", b"\n" * len(BREAKS) + b" ")
 
 
+def _slices(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        for start in range(0, len(batch), TEXTS):
+            yield batch.slice(start, TEXTS)
+
+
 def _count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """``lang``, ``word`` and ``n``, added up over many texts."""
+    """``lang``, ``word`` and ``n``, added up over many texts; a null word stands for all words of the language."""
     counts: dict[str, Counter] = {}
-    for batch in batches:
+    for batch in _slices(batches):
         for lang, text in zip(batch["lang"].to_pylist(), batch["text"]):
             counts.setdefault(lang, Counter()).update(text.as_py().lower().translate(_TO_SPACES).split(b" "))
         if sum(map(len, counts.values())) > HELD:
@@ -53,21 +62,22 @@ def _count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 def _word_rows(counts: dict[str, Counter]) -> Iterator[pa.RecordBatch]:
     for lang, words in counts.items():
         words.pop(b"", None)
+        words[None] = words.total()
         yield pa.RecordBatch.from_arrays([
             pa.array([lang] * len(words), pa.string()), pa.array(list(words), pa.binary()), pa.array(list(words.values()), pa.int64())],
             names=["lang", "word", "n"])
 
 
-def _numberer(words) -> Callable:
+def _numberer(words, last: bool) -> Callable:
     """Turns texts into numbers; 0 stands for the end of a piece and for words without a number.
 
-    ``coded`` holds what earlier groups of words have given, or null.
+    ``coded`` holds what earlier groups of words have given, or null.  After the ``last`` group, texts are left out.
     """
     def number(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         known: dict[str, dict[bytes, int]] = {}
         for lang, word, code in zip(*(words.value[name].to_pylist() for name in ("lang", "word", "code"))):
             known.setdefault(lang, {b"": -1})[word] = code
-        for batch in batches:
+        for batch in _slices(batches):
             out = []
             for lang, text, before in zip(batch["lang"].to_pylist(), batch["text"], batch["coded"]):
                 tokens = text.as_py().lower().translate(_TO_LINES).replace(b"\n", b" \n ").split(b" ")
@@ -77,7 +87,8 @@ def _numberer(words) -> Callable:
                 if before.is_valid:
                     codes = np.maximum(codes, np.frombuffer(before.as_py(), np.int32))
                 out.append(codes.tobytes())
-            yield pa.RecordBatch.from_arrays([batch["lang"], batch["text"], pa.array(out, pa.binary())], names=["lang", "text", "coded"])
+            text = pa.nulls(len(out), pa.binary()) if last else batch["text"]
+            yield pa.RecordBatch.from_arrays([batch["lang"], text, pa.array(out, pa.binary())], names=["lang", "text", "coded"])
 
     return number
 
@@ -92,16 +103,16 @@ class Trie:
 
     def __init__(self, n_words: int):
         self.n_words = n_words
-        self.parent, self.word = np.full(1, -1), np.zeros(1, np.int64)
-        self.base = np.full(1, -1)
-        self.origin, self.state = np.full(n_words + 2, -1), np.zeros(n_words + 2, np.int64)
+        self.parent, self.word, self.base = (np.full(1, -1, np.int32) for _ in range(3))
+        self.origin, self.state = np.full(n_words + 2, -1, np.int32), np.zeros(n_words + 2, np.int32)
         self.free = n_words + 1  # cells below are never used, so no base is negative
 
     def extend(self, parents: np.ndarray, words: np.ndarray) -> None:
         """Add phrases: ``words`` after the phrases with the numbers ``parents``, ordered by both."""
+        parents, words = parents.astype(np.int32), words.astype(np.int32)
         own = np.arange(len(parents)) + len(self.base)
         self.parent, self.word = np.concatenate([self.parent, parents]), np.concatenate([self.word, words])
-        self.base = np.concatenate([self.base, np.full(len(parents), -1)])
+        self.base = np.concatenate([self.base, np.full(len(parents), -1, np.int32)])
         self._reserve(len(self.origin) + 2 * len(parents) + self.n_words)
         _, starts, sizes = np.unique(parents, return_index=True, return_counts=True)
         for i in np.argsort(-sizes, kind="stable")[:np.count_nonzero(sizes > 1)]:
@@ -118,8 +129,8 @@ class Trie:
     def _reserve(self, size: int) -> None:
         if size > len(self.origin):
             more = max(size - len(self.origin), len(self.origin) // 2)
-            self.origin = np.concatenate([self.origin, np.full(more, -1)])
-            self.state = np.concatenate([self.state, np.zeros(more, np.int64)])
+            self.origin = np.concatenate([self.origin, np.full(more, -1, np.int32)])
+            self.state = np.concatenate([self.state, np.zeros(more, np.int32)])
 
     def _room(self, words: np.ndarray) -> np.ndarray:
         """Free cells as far apart as ``words``."""
@@ -134,7 +145,7 @@ class Trie:
 
     def levels(self, words: np.ndarray, longest: int) -> Iterator[np.ndarray]:
         """For each length from 1 on, the phrase that starts at each position of ``words``, or 0."""
-        states = np.zeros(len(words), np.int64)
+        states = np.zeros(len(words), np.int32)
         for length in range(longest):
             following = np.concatenate([words[length:], np.zeros(min(length, len(words)), words.dtype)])
             base = self.base[states]
@@ -177,7 +188,7 @@ def _longer(trie, length: int) -> Callable:
             safe = (levels[-1][:-1] > 0) & ((levels[-1][1:] > 0) | (levels[0][1:] == 0))
             last = words[length - 1:]
             safe = np.flatnonzero(safe[:len(last)] & (last[:len(safe)] > 0))
-            keys, n = np.unique(levels[-1][safe] << 32 | last[safe], return_counts=True)
+            keys, n = np.unique(levels[-1][safe].astype(np.int64) << 32 | last[safe], return_counts=True)
             yield pa.RecordBatch.from_arrays([pa.array(keys), pa.array(n)], names=["phrase", "n"])
 
     return count
@@ -208,13 +219,15 @@ def _spelled(trie) -> Callable:
 
 def _coded(texts: DataFrame, words: DataFrame, n_words: int) -> DataFrame:
     """Texts as word numbers, written once.  More words than fit one broadcast take further passes over the texts."""
-    coded = texts.withColumn("coded", F.lit(None).cast("binary"))
+    spark = texts.sparkSession
+    coded, folder = texts.withColumn("coded", F.lit(None).cast("binary")), run_folder(spark, "phrase-words")
     groups = max(1, -(-n_words // WORDS_AT_ONCE))
     for group in range(groups):
-        part = texts.sparkSession.sparkContext.broadcast(words.where(F.col("code") % groups == group).toArrow())
-        coded = coded.mapInArrow(_numberer(part), "lang string, text binary, coded binary")
-        coded = (coded if group + 1 < groups else coded.select("coded")).checkpoint()
-    return coded
+        part = spark.sparkContext.broadcast(words.where(F.col("code") % groups == group).toArrow())
+        (coded.mapInArrow(_numberer(part, group + 1 == groups), "lang string, text binary, coded binary")
+         .write.option("compression", "zstd").parquet(f"{folder}/{group}"))
+        coded = spark.read.parquet(f"{folder}/{group}")
+    return coded.select("coded")
 
 
 def _frequent(coded: DataFrame, n_words: int, group: np.ndarray, longest: int, least: int) -> Iterator[DataFrame]:
@@ -249,8 +262,8 @@ def phrase_counts(docs: DataFrame, text_col: str = "text", lang_col: str = "lang
     """
     texts = docs.select(F.coalesce(F.col(lang_col), F.lit("und")).alias("lang"), F.col(text_col).cast("binary").alias("text")).dropna()
     counts = (texts.mapInArrow(_count_words, "lang string, word binary, n long")
-              .groupBy("lang", "word").agg(F.sum("n").alias("n")).checkpoint())
-    words = sorted_index(counts.where(F.col("n") >= least), ["lang", "word"], "code").withColumn("code", F.col("code") + 1)
+              .groupBy("lang", "word").agg(F.sum("n").alias("n")).where((F.col("n") >= least) | F.col("word").isNull()).checkpoint())
+    words = sorted_index(counts.where("word is not null"), ["lang", "word"], "code").withColumn("code", F.col("code") + 1)
     n_words = words.count()
     coded = _coded(texts, words.select("lang", "word", "code"), n_words)
     known = words.select("lang", F.col("word").cast("string").alias("word"), F.col("code").alias("at"))
@@ -258,7 +271,7 @@ def phrase_counts(docs: DataFrame, text_col: str = "text", lang_col: str = "lang
         part.select("phrase", "n", F.posexplode("codes").alias("place", "at")).join(known, "at").groupBy("lang", "phrase", "n")
         .agg(F.sort_array(F.collect_list(F.struct("place", "word")))["word"].alias("words")).select("lang", "words", "n")
         for part in _frequent(coded, n_words, np.arange(1, n_words + 1), longest, least)]
-    return reduce(DataFrame.union, spelled), counts.groupBy("lang").agg(F.sum("n").alias("n"))
+    return reduce(DataFrame.union, spelled), counts.where("word is null").select("lang", "n")
 
 
 def collocations(docs: DataFrame, text_col: str = "text", lang_col: str = "lang", longest: int = 5, least: int = 100,
