@@ -36,13 +36,27 @@ def epoch_bucket(ts, seconds: int) -> Column:
     return F.timestamp_seconds(F.floor(secs / seconds) * seconds)
 
 
+def valid_epoch(seconds) -> Column:
+    """Epoch seconds as a whole number, null outside the years 2 to 9998.
+
+    Providers sometimes send milliseconds, or junk; no calendar holds such times.
+    """
+    whole = F.floor(col(seconds))
+    return F.when((whole >= -62104060800) & (whole < 253370764800), whole).try_cast("bigint")
+
+
+def epoch_to_instant(seconds) -> Column:
+    """The instant of an epoch second, null if it is out of range."""
+    return F.timestamp_seconds(valid_epoch(seconds))
+
+
 def epoch_to_utc_ntz(seconds) -> Column:
-    """Epoch seconds as a zone-less timestamp holding UTC wall time.
+    """Epoch seconds as a zone-less timestamp holding UTC wall time; null if out of range.
 
     Built by adding seconds to the epoch as TIMESTAMP_NTZ so that the session
     time zone never enters the calculation.
     """
-    return F.timestamp_add("SECOND", col(seconds).cast("bigint"),
+    return F.timestamp_add("SECOND", valid_epoch(seconds),
                            F.lit("1970-01-01 00:00:00").cast("timestamp_ntz"))
 
 
@@ -60,8 +74,8 @@ def epoch_to_local(seconds, zone) -> Column:
 
 
 def utc_date_of_epoch(seconds) -> Column:
-    """UTC date of an epoch second."""
-    return F.date_from_unix_date(F.floor(col(seconds) / SECONDS_PER_DAY).cast("int"))
+    """UTC date of an epoch second, null if it is out of range."""
+    return F.date_from_unix_date(F.floor(valid_epoch(seconds) / SECONDS_PER_DAY).cast("int"))
 
 
 def hash_key(seed, key) -> Column:

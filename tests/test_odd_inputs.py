@@ -9,8 +9,11 @@ from pyspark.sql import functions as F
 from orrery.functions.stats import beta_cdf
 from orrery.operators.text import ids_of_arrays
 from orrery.plans.market import merge_bar_reloads
-from orrery.sources.pages import decode_entities, first_match, unwrap_raw
-from orrery.sources.payloads import CSV_HEADER, parse_csv_payloads
+from orrery.plans.payloads import history
+from orrery.sources.pages import (decode_entities, earnings_calendar, first_match, recommendations, statements, summary_stores,
+                                  unwrap_raw)
+from orrery.sources.payloads import (CSV_HEADER, NO_DATA_MESSAGE, corporate_actions, option_chain, option_expirations,
+                                     parse_chart_quotes, parse_csv_payloads, payload_errors)
 
 
 def one_column(spark, values, expression):
@@ -65,3 +68,54 @@ def test_beta_distribution_function():
     assert beta_cdf(0.3, 1, 1) == pytest.approx(0.3, rel=1e-13)
     assert beta_cdf(0.5, 700, 700) == pytest.approx(0.5, rel=1e-10)
     assert beta_cdf(0.9, 2, 3) == pytest.approx(0.9963, rel=1e-12)
+
+
+CHART = {"meta": {"exchangeTimezoneName": "UTC", "priceHint": 2}, "timestamp": [1700000000, 1700000000000000, 1700000060], "indicators": {
+    "quote": [{"open": [1, 1, "x"], "high": [1, 1, 1], "low": [1, 1, 1], "close": [1, 1, 1], "volume": [1e30, 5, 7]}]},
+    "events": {"dividends": {"a": {"amount": 2, "date": 1700000000}, "b": {"amount": 3, "date": 17000000000000000}}}}
+
+
+def price_payloads(spark, *bodies):
+    return spark.createDataFrame(
+        [(i, "S", "chart", "1m", dt.datetime(2024, 1, 1), b if b is None or isinstance(b, str) else json.dumps(b)) for i, b in enumerate(bodies)],
+        "payload_id long, symbol string, kind string, bar_interval string, requested_at timestamp, body string")
+
+
+def test_odd_values_of_a_chart_become_null(spark):
+    payloads = price_payloads(spark, {"chart": {"result": [CHART]}})
+    rows = parse_chart_quotes(payloads).orderBy("pos").collect()
+    assert [(r.ts and r.ts.year, r.open, r.volume) for r in rows] == [(2023, 1.0, None), (None, 1.0, 5), (2023, None, 7)]
+    priced = history(payloads).orderBy("volume", "dividends").collect()
+    assert [(r.ts and r.ts.minute, r.close, r.volume, r.dividends) for r in priced] == [
+        (None, None, None, 3.0), (13, 1.0, 0, 2.0), (None, 1.0, 5, 0.0)]
+    assert history(payloads, actions=False, interval="1m").count() == 2 and history(payloads, interval="1d").count() == 0
+    assert corporate_actions(payloads).count() == 2
+
+
+def test_failures_of_any_form_have_a_class(spark):
+    payloads = price_payloads(spark, {"chart": {"error": "boom", "result": None}}, {"finance": {"error": {"code": 4}}}, {"chart": 5},
+                              {"chart": {"error": None, "result": [None]}}, "[" * 5000, None, "Will be right back", {"chart": {"result": [CHART]}})
+    assert [(r.payload_id, r.error_class, r.message) for r in payload_errors(payloads).orderBy("payload_id").collect()] == [
+        (0, "provider_error", "boom"), (1, "provider_error", None), (2, "empty", NO_DATA_MESSAGE), (4, "unparsable", NO_DATA_MESSAGE),
+        (5, "unparsable", NO_DATA_MESSAGE), (6, "outage", "service down")]
+
+
+def test_odd_times_of_options_become_null(spark):
+    contract = {"contractSymbol": "C", "lastTradeDate": 1700000000000000, "volume": 1e30, "strike": 5, "expiration": 1e300}
+    body = {"optionChain": {"result": [{"expirationDates": [1700000000, 1700000000000000], "options": [{"calls": [contract], "puts": None}]}]}}
+    payloads = spark.createDataFrame([(1, "S", None, json.dumps(body))], "payload_id long, symbol string, expiration long, body string")
+    row = option_chain(payloads).first()
+    assert (row.side, row.contract_symbol, row.strike, row.last_trade_date, row.volume, row.expiration_date) == ("call", "C", 5.0, None, None, None)
+    assert [r.expiration_date for r in option_expirations(payloads).orderBy("expiration_epoch").collect()] == [dt.date(2023, 11, 14), None]
+
+
+def test_odd_values_of_a_page_become_null(spark):
+    store = {"upgradeDowngradeHistory": {"history": [{"epochGradeDate": 1 << 60, "firm": "cut \ud83d"}]},
+             "calendarEvents": {"earnings": {"earningsDate": [{"raw": 1 << 60}], "earningsAverage": {"raw": 1}}},
+             "cashflowStatementHistory": {"cashflowStatements": [{"endDate": {"raw": 1e40}, "netIncome": {"raw": 5}}]}}
+    body = "QuoteSummaryStore root.App.main = " + json.dumps({"context": {"dispatcher": {"stores": {"QuoteSummaryStore": store}}}}) + ";\n}(this)"
+    stores = summary_stores(spark.createDataFrame([(1, "S", "summary", body)], "page_id long, symbol string, kind string, body string"))
+    grade = recommendations(stores).first()
+    assert (grade.grade_date, grade.firm) == (None, "cut �")
+    assert earnings_calendar(stores).first().earnings_date is None
+    assert (statements(stores).first().end_date, statements(stores).first().value) == (None, 5.0)
