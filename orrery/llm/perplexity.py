@@ -12,17 +12,22 @@ import math
 from collections import Counter
 from collections.abc import Callable, Iterator
 from typing import NamedTuple
-from zlib import crc32
 
+import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 START, END = "\x02", "\x03"
 #: Entries of the model that a task holds at once; a larger model is cut into shards.
 SHARD_ROWS = 2_000_000
-#: Grams whose counts or scores a task holds at once.
+#: Grams whose counts a task holds at once, and characters that it scores together.
 MEMO_GRAMS = 1_000_000
+CHARACTERS = 300_000
+#: Powers of an odd number modulo 2**64: a gram's key is its characters' sum weighted by them.  Two of a billion grams share a
+#: key with a chance of a few percent, and then one character of a text gets the other's probability.
+KEY_POWERS = np.array([pow(0x9E3779B97F4A7C15, i, 1 << 64) for i in range(1, 33)], np.uint64)
 
 
 def text_grams(text: str, order: int) -> list[str]:
@@ -107,37 +112,99 @@ def fit_model(trusted: DataFrame, text_col: str = "text", order: int = 5) -> Cha
     return CharacterModel(union(grams), union(contexts).checkpoint(), floor)
 
 
-def _shard(context: str, shards: int) -> int:
-    """All that is known of a position is in the shard of the two characters before it."""
-    return crc32(context[-2:].encode("utf-8", "surrogatepass")) % shards
-
-
-class GramScores(dict):
-    """Log-probabilities of the last characters of grams, worked out when first asked for.
-
-    With several shards, only the grams whose context lies in this one count.
+def _codes(text: str) -> np.ndarray:
+    """Characters of a text with its start and end as numbers, white space as one space; none if it has no word."""
+    words = " ".join(text.split())
+    return np.frombuffer((START + words + END if words else "").encode("utf-32-le", "surrogatepass"), np.uint32)
+
+
+def _keys(codes: np.ndarray, length: int) -> np.ndarray:
+    """64-bit keys of the ``length`` characters that end at each place; places before the first count as 0."""
+    keys = np.zeros(codes.shape, np.uint64)
+    for back in range(length):
+        keys[..., back:] += (codes[..., :codes.shape[-1] - back] + np.uint64(1)) * KEY_POWERS[back]
+    return keys
+
+
+class GramTable:
+    """Log-values of grams in an open hash table, for lookups of whole arrays."""
+
+    def __init__(self, grams: pa.Array, values: np.ndarray):
+        keys = np.empty(len(grams), np.uint64)
+        lengths = pc.utf8_length(grams).to_numpy(zero_copy_only=False)
+        for length in np.unique(lengths[lengths > 0]):
+            of_length = np.flatnonzero(lengths == length)
+            text = "".join(grams.take(pa.array(of_length)).to_pylist()).encode("utf-32-le", "surrogatepass")
+            keys[of_length] = _keys(np.frombuffer(text, np.uint32).reshape(-1, length), int(length))[:, -1]
+        self.empty = float(np.log(values[lengths == 0]).sum())  # the gram without characters, 0 if there is none
+        keys, values = keys[lengths > 0], np.log(values[lengths > 0])
+        self.bits = max(4, (2 * len(keys)).bit_length())
+        self.keys, self.values = np.zeros(1 << self.bits, np.uint64), np.zeros(1 << self.bits)
+        at = self._slots(keys)
+        while len(keys):
+            taken, first = np.unique(at, return_index=True)
+            first = first[self.keys[taken] == 0]
+            self.keys[at[first]], self.values[at[first]] = keys[first], values[first]
+            left = np.ones(len(keys), bool)
+            left[first] = False
+            keys, values, at = keys[left], values[left], (at[left] + 1) % len(self.keys)
+
+    def _slots(self, keys: np.ndarray) -> np.ndarray:
+        return (keys * KEY_POWERS[0] >> np.uint64(64 - self.bits)).astype(np.int64)
+
+    def find(self, keys: np.ndarray) -> np.ndarray:
+        """The value of each key, NaN for those that are not in the table."""
+        at = self._slots(keys)
+        held = self.keys[at]
+        found = np.where(held == keys, self.values[at], np.nan)
+        open_ = np.flatnonzero((held != keys) & (held != 0))
+        while len(open_):
+            at[open_] = (at[open_] + 1) % len(self.keys)
+            held = self.keys[at[open_]]
+            hit = held == keys[open_]
+            found[open_[hit]] = self.values[at[open_[hit]]]
+            open_ = open_[~hit & (held != 0)]
+        return found
+
+
+class GramScores:
+    """Log-probabilities of texts; all characters of many texts are looked up at once, the longest grams first.
+
+    With several shards, only the characters whose context lies in this one count.
     """
 
-    def __init__(self, grams: dict[str, float], contexts: dict[str, float], floor: float, order: int,
-                 shard: int = 0, shards: int = 1):
-        super().__init__()
-        self.grams, self.contexts, self.floor, self.order, self.shard, self.shards = (
-            grams, contexts, floor, order, shard, shards)
-
-    def probability(self, gram: str) -> float:
-        weight = 1.0
-        while gram:
-            seen = self.grams.get(gram)
-            if seen is not None:
-                return weight * seen
-            weight *= self.contexts.get(gram[:-1], 1.0)
-            gram = gram[1:]
-        return weight * self.floor
-
-    def __missing__(self, gram: str) -> float:
-        here = self.shards == 1 or _shard(gram[:-1], self.shards) == self.shard
-        self[gram] = score = math.log(self.probability(gram)) if here else 0.0
-        return score
+    def __init__(self, grams: pa.Table, contexts: pa.Table, floor: float, order: int, shard: int = 0, shards: int = 1):
+        self.grams, self.contexts = (GramTable(part[0].combine_chunks(), part[1].to_numpy()) for part in (grams, contexts))
+        self.floor, self.order, self.shard, self.shards = math.log(floor), order, shard, shards
+
+    def texts(self, texts: list[str]) -> np.ndarray:
+        """The log-probability of each text, 0 if it has no word."""
+        codes = [_codes(text) for text in texts]
+        sizes = np.array([len(c) for c in codes])
+        totals, some = np.zeros(len(texts)), sizes > 0
+        if some.any():
+            starts = np.cumsum(sizes)[some] - sizes[some]
+            totals[some] = np.add.reduceat(self._characters(np.concatenate(codes), starts, sizes[some]), starts)
+        return totals
+
+    def _characters(self, codes: np.ndarray, starts: np.ndarray, sizes: np.ndarray) -> np.ndarray:
+        keys = [_keys(codes, length) for length in range(1, self.order + 1)]
+        known = np.arange(len(codes)) - np.repeat(starts, sizes)  # characters before this one
+        scores, left = np.zeros(len(codes)), np.flatnonzero(known)
+        if self.shards > 1:
+            before = codes[left - 1] + 31 * np.where(known[left] > 1, codes[left - 2], 0).astype(np.int64)
+            left = left[before % self.shards == self.shard]
+        for length in range(self.order, 0, -1):
+            long = known[left] >= length - 1
+            at = left[long]
+            seen = self.grams.find(keys[length - 1][at])
+            missed = np.isnan(seen)
+            scores[at] += np.where(missed, 0, seen)
+            at = at[missed]
+            scores[at] += np.nan_to_num(self.contexts.find(keys[length - 2][at - 1])) if length > 1 else self.contexts.empty
+            left = np.concatenate([at, left[~long]])
+        scores[left] += self.floor
+        return scores
 
 
 def log_probability(text: Column, model: CharacterModel, order: int = 5, shard_rows: int = SHARD_ROWS) -> Column:
@@ -152,26 +219,31 @@ def log_probability(text: Column, model: CharacterModel, order: int = 5, shard_r
 
 
 def _in_shard(column: str, skip: int, shard: int, shards: int) -> Column:
-    """Entries whose context lies in the shard; shorter ones may be asked for in any."""
+    """Entries whose context ends with two characters of the shard; shorter ones may be asked for in any."""
     context = F.expr(f"left({column}, length({column}) - {skip})")
-    return (F.length(context) < 2) | (F.pmod(F.crc32(F.right(context, F.lit(2)).cast("binary")), F.lit(shards)) == shard)
+    last = F.ascii(F.right(context, F.lit(1))) + 31 * F.ascii(F.right(context, F.lit(2))).cast("long")
+    return (F.length(context) < 2) | (last % shards == shard)
 
 
 def _shard_score(text: Column, model: CharacterModel, order: int, shard: int, shards: int) -> Column:
     grams = model.grams.where(_in_shard("gram", 1, shard, shards)).toArrow()
     contexts = model.contexts.where(_in_shard("context", 0, shard, shards)).toArrow()
-    table = model.grams.sparkSession.sparkContext.broadcast((grams, contexts))
+    table, floor = model.grams.sparkSession.sparkContext.broadcast((grams, contexts)), model.floor
     scores: list[GramScores] = []
 
     def score(texts: pa.Array) -> pa.Array:
         if not scores:
-            scores.append(GramScores(*(dict(zip(*(column.to_pylist() for column in part.columns))) for part in table.value),
-                                     model_floor, order, shard, shards))
-        if len(scores[0]) > MEMO_GRAMS:
-            scores[0].clear()
-        return pa.array([math.fsum(map(scores[0].__getitem__, text_grams(text.as_py() or "", order))) for text in texts], pa.float64())
+            scores.append(GramScores(*table.value, floor, order, shard, shards))
+        totals, part, size = [], [], 0
+        for text in [*texts, None]:
+            if text is None or size > CHARACTERS:
+                totals.append(scores[0].texts(part))
+                part, size = [], 0
+            if text is not None:
+                part.append(text.as_py() or "")
+                size += len(part[-1])
+        return pa.array(np.concatenate(totals))
 
-    model_floor = model.floor
     return F.arrow_udf(score, "double")(text)
 
 

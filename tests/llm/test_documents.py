@@ -1,6 +1,7 @@
 """Document operators against brute force, exact round trips and held-out accuracy, on small invented rows."""
 
 import itertools
+import math
 import random
 
 import numpy as np
@@ -205,10 +206,18 @@ def test_perplexity_model(spark):
     model = perplexity.fit_model(docs.limit(len(texts)), order=4)
     grams = {r.gram: r.p for r in model.grams.collect()}
     contexts = {r.context: r.weight for r in model.contexts.collect()}
-    scores = perplexity.GramScores(grams, contexts, model.floor, 4)
+
+    def probability(gram):
+        if gram in grams or not gram:
+            return grams.get(gram, model.floor)
+        return contexts.get(gram[:-1], 1.0) * probability(gram[1:])
+
     symbols = [gram for gram in grams if len(gram) == 1]
     for context in ("", "k", "or", "\x02", "uma"):
-        assert sum(scores.probability(context + c) for c in symbols) + scores.probability(context + "☃") == pytest.approx(1)
+        assert sum(probability(context + c) for c in symbols) + probability(context + "☃") == pytest.approx(1)
+    scored = docs.select("text", perplexity.log_probability(F.col("text"), model, 4).alias("p")).collect()
+    assert [r.p for r in scored] == pytest.approx(
+        [sum(math.log(probability(gram)) for gram in perplexity.text_grams(r.text or "", 4)) for r in scored])
     whole, parts = (docs.select(perplexity.log_probability(F.col("text"), model, 4, rows).alias("p")).collect() for rows in (10**6, 300))
     assert [r.p for r in whole] == pytest.approx([r.p for r in parts])
     judged = {r.doc_id: r for r in perplexity.judge_perplexity(docs, docs.where(f"doc_id < {len(texts)}").select("doc_id")).collect()}
