@@ -228,7 +228,7 @@ def merge_bar_reloads(bars: DataFrame, table_dir: str) -> DataFrame:
         batch = cleaned.where(F.col("_batch") == F.lit(day)).drop("_batch")
         U.upsert(spark, data_dir, batch, ["symbol", "bar_date"], BAR_ORDER, ["bar_year"])
         U.append_log(spark, log_dir, [{"batch": str(day), "rows": rows, "latest": latest}])
-    return (spark.read.parquet(data_dir)
+    return (U.read_current(spark, data_dir, ["bar_year"])
             .select("symbol", "bar_date", *B.BAR_COLS, "loaded_at"))
 
 

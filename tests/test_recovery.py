@@ -6,6 +6,7 @@ import json
 import os
 import random
 
+import pytest
 from pyspark.sql import functions as F
 
 from orrery.models.tsne import neighbor_affinities, tsne_layout
@@ -14,6 +15,7 @@ from orrery.operators.text import nearest_words
 from orrery.plans.payloads import history, resample_bars, watchlist_download
 from orrery.sources.schemas import INSTRUMENTS, PRICE_PAYLOADS, TRADE_TICKS, WATCHLISTS
 from orrery.streaming.feeds import daily_bars_stream, payload_ingest_stream
+from orrery.streaming.upsert import read_current, upsert
 
 NOON = dt.datetime(2024, 1, 1, 12)
 DAY = dt.timedelta(days=1)
@@ -59,7 +61,7 @@ def test_print_read_after_its_day_was_written(spark, tmp_path):
     assert {r.day.day: (r.close, r.trades) for r in first} == {1: (5.0, 1), 5: (7.0, 1)}
     assert {r.day.day: (r.close, r.trades) for r in second} == {1: (9.0, 2), 5: (7.0, 1)}
     assert sorted(again) == sorted(second) and len(second) == 2
-    assert [r.tick_id for r in spark.read.parquet(f"{out}/too_late").collect()] == [4]
+    assert [r.tick_id for r in read_current(spark, f"{out}/too_late", ["batch"]).collect()] == [4]
 
 
 def test_replayed_payloads_are_quarantined_once(spark, tmp_path):
@@ -67,7 +69,7 @@ def test_replayed_payloads_are_quarantined_once(spark, tmp_path):
     payloads(spark, ("S", "1d", chart("UTC", [86400], [1.0])), ("S", "1d", "{")).coalesce(1).write.parquet(feed)
     for _ in range(2):
         assert payload_ingest_stream(spark, feed, out, glob="*.parquet").count() == 1
-        assert spark.read.parquet(f"{out}/quarantine").count() == 1
+        assert read_current(spark, f"{out}/quarantine", ["batch"]).count() == 1
         replay_last_batch(out)
 
 
@@ -137,3 +139,33 @@ def test_layout_of_a_lone_point(spark):
     points = spark.createDataFrame([(7, [1.0, 2.0])], "vec_id long, features array<double>")
     layout, _ = tsne_layout(neighbor_affinities(points), points.select("vec_id"), n_iter=5)
     assert [r.id for r in layout.select(F.col("id")).collect()] == [7]
+
+
+def test_table_survives_a_stop_before_a_version_is_whole(spark, tmp_path):
+    table = str(tmp_path / "table")
+
+    def merge(*rows):
+        updates = spark.createDataFrame(rows, "k long, seq long, v string, part string")
+        upsert(spark, table, updates, ["k", "part"], ["seq"], ["part"])
+
+    def state():
+        return sorted((r.k, r.v, r.part) for r in read_current(spark, table, ["part"]).collect())
+
+    assert read_current(spark, table, ["part"]) is None
+    merge((1, 1, "a", "x"), (2, 1, "b", "x"), (3, 1, "c", "y"))
+    merge((2, 2, "B", "x"))
+    whole = state()
+    assert whole == [(1, "a", "x"), (2, "B", "x"), (3, "c", "y")]
+    merge((1, 3, "A", "x"))
+    os.remove(f"{table}/version=3/_SUCCESS")  # as if the job had stopped while files were being put in place
+    assert state() == whole
+    merge((1, 3, "A", "x"))
+    assert state() == [(1, "A", "x"), (2, "B", "x"), (3, "c", "y")]
+
+
+def test_an_unreadable_table_is_not_an_empty_one(spark, tmp_path):
+    (tmp_path / "version=1" / "part=x").mkdir(parents=True)
+    (tmp_path / "version=1" / "_SUCCESS").touch()
+    (tmp_path / "version=1" / "part=x" / "a.parquet").write_text("no Parquet file, made up for the test")
+    with pytest.raises(Exception):
+        read_current(spark, str(tmp_path), ["part"]).collect()

@@ -69,7 +69,7 @@ def test_daily_bars_stream(spark):
     want = ohlcv(dedup, ["symbol", "day"]).select("symbol", "day", "open", "high", "low", "close", "volume",
                                                    "trades").collect()
     assert sorted(got) == sorted(want)
-    late = spark.read.parquet(os.path.join(out, "too_late")).count()
+    late = U.read_current(spark, os.path.join(out, "too_late"), ["batch"]).count()
     assert late == ticks.count() - counted.count()
 
 
@@ -82,7 +82,7 @@ def test_payload_ingest_stream(spark):
     want = U.latest_per_key(bars.drop("day"), ["symbol", "bar_interval", "ts"],
                             ["requested_at", "payload_id", "pos"]).select(*S.INGEST_COLS).collect()
     assert sorted(got, key=str) == sorted(want, key=str)
-    quarantined = spark.read.parquet(os.path.join(out, "quarantine")).count()
+    quarantined = U.read_current(spark, os.path.join(out, "quarantine"), ["batch"]).count()
     assert quarantined > 0
 
 
