@@ -97,13 +97,17 @@ def repair_prompts_job(spark: SparkSession, data_dir: str, length: int = 10) ->
     return repair_contexts(ctx, vocab)
 
 
+def nearest_tokens(words: DataFrame, vocab: DataFrame) -> DataFrame:
+    """``word`` and ``nearest``, the closest token, for each different ``word`` that is not a vocabulary token."""
+    unknown = words.select("word").distinct().join(vocab.withColumnRenamed("token", "word"), "word", "left_anti")
+    return T.nearest_words(unknown, vocab).select("word", "nearest")
+
+
 def repair_contexts(ctx: DataFrame, vocab: DataFrame) -> DataFrame:
     """Replace every context element that is not a vocabulary token by its
     nearest token; ``n_replaced`` counts the replacements."""
     elems = ctx.select("prompt_id", F.posexplode("context").alias("i", "word"))
-    unknown = elems.select("word").distinct().join(vocab.withColumnRenamed("token", "word"), "word", "left_anti")
-    fixes = T.nearest_words(unknown, vocab).select("word", "nearest")
-    fixed = elems.join(fixes, "word", "left")
+    fixed = elems.join(nearest_tokens(elems, vocab), "word", "left")
     return fixed.groupBy("prompt_id").agg(
         F.transform(F.array_sort(F.collect_list(F.struct("i", F.coalesce("nearest", "word").alias("w")))),
                     lambda s: s["w"]).alias("context"),
@@ -131,8 +135,9 @@ def ngram_cross_entropy_job(spark: SparkSession, data_dir: str, length: int = 10
 
 def generate_text_job(spark: SparkSession, data_dir: str, seed: int = 0, n: int = 3) -> DataFrame:
     """Continue every prompt by sampling from the n-gram model: word prompts from
-    the word model after repair (as in repair_prompts), character prompts from a
-    character model with the context cut or padded to 100 characters.  Steps
+    the word model, character prompts from a character model.  Each step takes its
+    context from the whole text so far: the last 10 words with unknown ones
+    replaced (as in repair_prompts), or the last 100 characters.  Steps
     default to 20 words or 150 characters.  ``text`` is the prompt as typed,
     followed by the continuation, with the spacing around marks undone for words."""
     docs = _docs(spark, data_dir)
@@ -142,18 +147,19 @@ def generate_text_job(spark: SparkSession, data_dir: str, seed: int = 0, n: int
     char_arrays = docs.where(F.col("text").isNotNull()).select(TX.chars("text").alias("tokens"))
     char_model = NG.ngram_model(char_arrays, n)
 
-    words = prompts.where(F.col("unit") == "word").select(
-        "prompt_id", "prompt", F.coalesce("steps", F.lit(20)).alias("steps"),
-        TX.pad_context(TX.prompt_tokens("prompt"), 10).alias("context"))
-    repaired = repair_contexts(words.select("prompt_id", "context"), vocab).select("prompt_id", F.col("context").alias("ctx"))
-    word_state = words.select("prompt_id", "prompt", "steps").join(repaired, "prompt_id") \
-        .withColumn("gen", F.array().cast("array<string>"))
-    chars = prompts.where(F.col("unit") != "word").select(
-        "prompt_id", "prompt", F.coalesce("steps", F.lit(150)).alias("steps"),
-        TX.pad_context(TX.chars("prompt"), 100).alias("ctx")).withColumn("gen", F.array().cast("array<string>"))
-    state = word_state.withColumn("unit", F.lit("word")).unionByName(chars.withColumn("unit", F.lit("char")))
+    is_word = F.col("unit") == "word"
+    words = prompts.where(is_word).select("prompt_id", F.explode(TX.prompt_tokens("prompt")).alias("word"))
+    fixes = words.join(nearest_tokens(words, vocab), "word").groupBy("prompt_id").agg(
+        F.map_from_entries(F.collect_set(F.struct("word", "nearest"))).alias("fixes"))
+    none = F.array().cast("array<string>")
+    state = prompts.join(fixes, "prompt_id", "left").select(
+        "prompt_id", "prompt", "fixes", F.when(is_word, "word").otherwise("char").alias("unit"),
+        F.coalesce("steps", F.when(is_word, 20).otherwise(150)).alias("steps"), none.alias("ctx"), none.alias("gen"))
+    said = TX.pad_context(TX.prompt_tokens(F.array_join(F.concat(F.array("prompt"), "gen"), " ")), 10)
+    context = F.when(is_word, F.transform(said, lambda word: F.coalesce(F.try_element_at("fixes", word), word))).otherwise(
+        TX.pad_context(F.concat(TX.chars("prompt"), "gen"), 100))
     model = word_model.withColumn("unit", F.lit("word")).unionByName(char_model.withColumn("unit", F.lit("char")))
-    out = NG.sample_steps(state, model, "steps", seed, n, by=["unit"])
+    out = NG.sample_steps(state, model, "steps", seed, n, by=["unit"], context=context)
     word_text = TX.detokenize(F.concat(F.array("prompt"), F.col("gen")))
     char_text = F.concat(F.col("prompt"), F.array_join("gen", ""))
     return out.select("prompt_id", F.col("gen").alias("tokens"),

@@ -125,6 +125,22 @@ def test_decode_round_trip(spark):
         assert text == joined.replace("\n ", "\n")
 
 
+def test_each_place_of_a_context_leads_to_one_token(spark, monkeypatch):
+    from orrery.models import ngram as NG
+
+    monkeypatch.setattr(NG, "BLOCK_TOKENS", 3)
+    tokens = [f"t{i * i % 17}" for i in range(200)] + ["the"] * 90  # made up for the test
+    model = NG.ngram_model(spark.createDataFrame([(tokens,)], "tokens array<string>"), 2)
+    contexts, blocks = NG.token_ranges(model, [])
+    tokens_at = {(r.k, r.ckey, r.block): r.tokens for r in blocks.collect()}
+    drawn = {}
+    for r in contexts.collect():
+        for place in range(r.total):
+            token = next(t.next for t in tokens_at[r.k, r.ckey, place // r.width] if t.end > place)
+            drawn[r.k, r.ckey, token] = drawn.get((r.k, r.ckey, token), 0) + 1
+    assert drawn == {(r.k, "".join(r.context), r.next): r["count"] for r in model.collect()}
+
+
 def test_sampling_laws(spark):
     from orrery.models import ngram as NG
 
