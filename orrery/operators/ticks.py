@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from orrery.functions.columns import epoch_bucket, epoch_to_local, utc_date
+from orrery.operators.bars import period_bounds
 from orrery.operators.joins import salted_lookup
 
 TICK_COLS = ["symbol", "ts", "tick_id", "seq", "price", "size", "venue", "conditions", "received_at"]
@@ -92,3 +93,37 @@ def session_bars(ticks: DataFrame, instruments: DataFrame) -> DataFrame:
     dated = salted_lookup(one_per_ts, zones, "symbol", ["ts"]).withColumn(
         "session_day", F.to_date(epoch_to_local(F.unix_seconds("ts"), F.col("zone"))))
     return ohlcv(dated.where(F.col("session_day").isNotNull()), ["symbol", "session_day"])
+
+
+#: Regular trading hours by time zone of the exchange, in minutes of the local day; other zones trade all day.
+REGULAR_HOURS = {"America/New_York": (570, 960), "Europe/London": (480, 990), "Europe/Berlin": (540, 1050),
+                 "Asia/Tokyo": (540, 900), "Australia/Sydney": (600, 960)}
+INTRADAY_MINUTES = {"1m": 1, "2m": 2, "5m": 5, "15m": 15, "30m": 30, "60m": 60, "90m": 90, "1h": 60}
+
+
+def intraday_history(ticks: DataFrame, instruments: DataFrame, interval: str = "30m", period: str | None = "1mo",
+                     as_of="2024-07-01", prepost: bool = False) -> DataFrame:
+    """Intraday bars in the local time of each symbol's exchange, for a trailing period of local dates.
+
+    Buckets count from the opening time of the day, in both directions.  Trades outside regular hours
+    (the closing time is outside) only count with ``prepost``.  Of several versions of a trade
+    the last to arrive counts.  Symbols without an instrument or a known time zone give no rows.
+    """
+    lo, hi = period_bounds(as_of, period)
+    near = (F.col("ts") >= F.date_sub(lo, 2)) & (F.col("ts") < F.date_add(hi, 2))  # reaches the scan; local dates decide below
+    one_per_ts = (ticks.where(near).groupBy("symbol", "ts")
+                  .agg(F.max_by("price", "seq").alias("price"), F.max_by("size", "seq").alias("size")))
+    minutes = lambda i, other: F.coalesce(*[F.when(F.col("zone") == zone, hours[i]) for zone, hours in REGULAR_HOURS.items()], F.lit(other))
+    zones = (instruments.groupBy("symbol").agg(F.max("exchange_tz").alias("zone"))
+             .select("symbol", "zone", (minutes(0, 0) * 60).alias("opens"), (minutes(1, 1440) * 60).alias("closes")))
+    local = (salted_lookup(one_per_ts, zones, "symbol", ["ts"])
+             .withColumn("local", epoch_to_local(F.unix_seconds("ts"), F.col("zone")))
+             .withColumn("day", F.to_date("local"))
+             .withColumn("second", F.hour("local") * 3600 + F.minute("local") * 60 + F.second("local")))
+    kept = (F.col("day") >= lo) & (F.col("day") < hi)
+    if not prepost:
+        kept &= (F.col("second") >= F.col("opens")) & (F.col("second") < F.col("closes"))
+    width = INTRADAY_MINUTES[interval] * 60
+    since_midnight = F.col("opens") + F.floor((F.col("second") - F.col("opens")) / width) * width
+    bars = local.where(kept).withColumn("bucket_start", F.timestamp_add("SECOND", since_midnight, F.col("day").cast("timestamp_ntz")))
+    return ohlcv(bars, ["symbol", "bucket_start"]).select("symbol", "bucket_start", "open", "high", "low", "close", "volume")

@@ -197,6 +197,13 @@ def tick_session_bars_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return K.session_bars(read_table(spark, data_dir, "trade_ticks"), read_table(spark, data_dir, "instruments"))
 
 
+def intraday_history_job(spark: SparkSession, data_dir: str, interval: str = "30m", period: str | None = "1mo",
+                         as_of: str = "2024-07-01", prepost: bool = False) -> DataFrame:
+    """Intraday bars of a trailing period in exchange time, regular hours only unless ``prepost``."""
+    return K.intraday_history(read_table(spark, data_dir, "trade_ticks"), read_table(spark, data_dir, "instruments"),
+                              interval, period, as_of, prepost)
+
+
 BAR_ORDER = ["loaded_at", "source_file", "open", "high", "low", "close", "adj_close", "volume"]
 
 
