@@ -233,3 +233,34 @@ def lookback_bounds(as_of: str, years: int = 5):
         return (F.unix_date(d).cast("bigint") * 86400)
 
     return start, end, epoch(start), epoch(end)
+
+
+def download_plan(instruments: DataFrame, bars: DataFrame) -> DataFrame:
+    """Every gap in the daily bars of each instrument, with the epoch bounds to request for it.
+
+    The trading days of an exchange are the dates on which any of its symbols has a bar with all
+    prices; an instrument needs one on each of them from its first trade on.  A gap is a longest run
+    of successive trading days without.  Days are numbered per exchange, so a gap is a jump between
+    one bar's number and the next, and no grid of all symbols and days is built.
+    """
+    listed = instruments.select("symbol", "exchange", "first_trade")
+    usable = (bars.dropna(subset=["open", "high", "low", "close", "adj_close"]).select("symbol", "bar_date")
+              .join(listed.select("symbol", "exchange"), "symbol"))
+    # at most one date per day and exchange, so each calendar fits one row
+    calendars = usable.groupBy("exchange").agg(F.array_sort(F.collect_set("bar_date")).alias("days"))
+    numbered = calendars.select("exchange", F.posexplode("days").alias("day", "bar_date"))
+    first = F.coalesce(F.size(F.filter("days", lambda d: d < F.col("first_trade"))), F.lit(0))
+    needs = listed.join(calendars, "exchange").select(
+        "symbol", "exchange", F.when(F.col("first_trade").isNull(), 0).otherwise(first).alias("first"), F.size("days").alias("n"))
+    ends = needs.select("symbol", F.explode(F.array(F.lit(-1), "n")).alias("day"))
+    following = F.lead("day").over(Window.partitionBy("symbol").orderBy("day"))
+    gaps = (usable.join(numbered, ["exchange", "bar_date"]).select("symbol", "day").union(ends).withColumn("next", following)
+            .where(F.col("next") - F.col("day") > 1).join(needs, "symbol")
+            .select("symbol", "exchange", F.greatest(F.col("day") + 1, "first").alias("start"), (F.col("next") - 1).alias("end"))
+            .where(F.col("start") <= F.col("end")))
+    day = lambda at: F.element_at("days", F.col(at) + 1)
+    return (gaps.join(calendars, "exchange")
+            .select("symbol", day("start").alias("start_date"), day("end").alias("end_date"),
+                    (F.col("end") - F.col("start") + 1).cast("bigint").alias("n_days"))
+            .withColumns({"period1": F.unix_date("start_date").cast("bigint") * 86400,
+                          "period2": (F.unix_date("end_date").cast("bigint") + 1) * 86400}))

@@ -197,6 +197,11 @@ def tick_session_bars_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return K.session_bars(read_table(spark, data_dir, "trade_ticks"), read_table(spark, data_dir, "instruments"))
 
 
+def download_plan_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Gaps in the daily bars of all instruments, with the time bounds to request next."""
+    return B.download_plan(read_table(spark, data_dir, "instruments"), clean_daily_bars(spark, data_dir))
+
+
 def intraday_history_job(spark: SparkSession, data_dir: str, interval: str = "30m", period: str | None = "1mo",
                          as_of: str = "2024-07-01", prepost: bool = False) -> DataFrame:
     """Intraday bars of a trailing period in exchange time, regular hours only unless ``prepost``."""
