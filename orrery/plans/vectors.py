@@ -4,12 +4,19 @@ regressors onto the 2-D stand-in target, their distance-R² and the digit tree.
 
 from __future__ import annotations
 
+import functools
+import os
+
+from pyspark.ml import Estimator
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from orrery.models import supervised as SV
+from orrery.models.regressors import NeighborRegressor
 from orrery.operators import neighbors as NB
 from orrery.operators import sampling as S
+from orrery.operators import voting as VT
+from orrery.session import run_folder
 from orrery.sources.tables import read_table
 
 DIGIT_SPLIT_SEED = 0
@@ -61,6 +68,19 @@ def knn_regressor_job(spark: SparkSession, data_dir: str, k: int = 5) -> DataFra
     return knn_predictions(train, queries, k).select(F.col("query_id").alias("vec_id"), "pred")
 
 
+def label_digits_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Unlabelled vectors labelled by the vote of their nearest labelled ones: ``(vec_id, prediction, share)``.
+
+    Distance, number of neighbours and weights are those that label most of the labelled vectors
+    right.  The scores of all settings are stored in a fresh run folder, as ``settings``."""
+    votes = VT.votes_of_settings(_vectors(spark, data_dir).checkpoint()).checkpoint()
+    scores_path = os.path.join(run_folder(spark, "label_digits"), "settings")
+    VT.score_settings(votes).write.parquet(scores_path)
+    best = VT.best_setting(spark.read.parquet(scores_path)).drop("score")
+    return (votes.where(F.col("label").isNull()).join(F.broadcast(best), ["metric", "k", "weights"])
+            .select("vec_id", F.col("vote.label").alias("prediction"), "vote.share"))
+
+
 def distance_r2_job(spark: SparkSession, data_dir: str, k: int = 5) -> DataFrame:
     """Distance-R² of the nearest-neighbour placements of the unlabelled vectors."""
     v = _with_target(_vectors(spark, data_dir)).cache()
@@ -70,9 +90,9 @@ def distance_r2_job(spark: SparkSession, data_dir: str, k: int = 5) -> DataFrame
 
 
 def repeated_holdout_job(spark: SparkSession, data_dir: str, trials: int = 100, test_size: float = 0.2,
-                         k: int = 5) -> DataFrame:
-    """Distance-R² of the nearest-neighbour regressor over seeded 80/20 splits."""
-    return repeated_holdout(_with_target(_vectors(spark, data_dir)), trials, test_size, k)
+                         estimator: Estimator | None = None) -> DataFrame:
+    """Distance-R² of a regressor, by default the nearest neighbours, over seeded 80/20 splits."""
+    return repeated_holdout(_with_target(_vectors(spark, data_dir)), trials, test_size, estimator)
 
 
 def trial_splits(v: DataFrame, trials: int, test_size: float) -> DataFrame:
@@ -89,44 +109,30 @@ def trial_splits(v: DataFrame, trials: int, test_size: float) -> DataFrame:
     return placed.select("trial", "vec_id", F.when(F.col("_pos") < n_test, "test").otherwise("train").alias("part"))
 
 
-def repeated_holdout(v: DataFrame, trials: int = 100, test_size: float = 0.2, k: int = 5,
-                     list_size: int = 40) -> DataFrame:
-    """Distance-R² of the k-nearest-neighbour regressor over seeded hold-outs.
-
-    Rather than one neighbour search per trial, every row's ``list_size``
-    nearest rows are found once; a test row's k nearest training rows are the
-    first k training rows of that list.  Rows whose list holds fewer than k
-    training rows for some trial (rare at a 20% test share) are searched again
-    exactly against that trial's training rows, so every result is exact."""
-    v = v.select("vec_id", "features", "y").cache()
-    n = v.count()
-    splits = trial_splits(v, trials, test_size).cache()
-    lists = NB.knn(v, v, min(list_size, max(1, n - 1))).cache()
-    test = splits.where(F.col("part") == "test").select("trial", F.col("vec_id").alias("query_id"))
-    train_ids = splits.where(F.col("part") == "train").select("trial", F.col("vec_id").alias("neighbor_id"))
-    cand = test.join(lists, "query_id").join(train_ids, ["trial", "neighbor_id"], "left_semi")
-    w = Window.partitionBy("trial", "query_id").orderBy("rank")
-    near = cand.withColumn("_r", F.row_number().over(w)).where(F.col("_r") <= k).cache()
-    have = near.groupBy("trial", "query_id").agg(F.count(F.lit(1)).alias("_n"))
-    full_list = min(list_size, max(1, n - 1)) < n - 1
-    short = test.join(have, ["trial", "query_id"], "left").where(F.coalesce("_n", F.lit(0)) < k)
-    targets = v.select(F.col("vec_id").alias("neighbor_id"), "y")
-    joined = near.select("trial", "query_id", "neighbor_id", "distance").join(targets, "neighbor_id")
-    if full_list:
-        short_q = short.join(v.withColumnRenamed("vec_id", "query_id"), "query_id") \
-            .select("trial", F.col("query_id").alias("vec_id"), "features")
-        trial_train = splits.where(F.col("part") == "train").join(
-            short.select("trial").distinct(), "trial", "left_semi").join(v, "vec_id") \
-            .select("trial", "vec_id", "features")
-        redo = NB.knn(short_q, trial_train, k, group_col="trial", exclude_self=False) \
-            .withColumn("trial", F.col("trial").cast("int"))
-        redone = redo.select("trial", "query_id", "neighbor_id", "distance").join(targets, "neighbor_id")
-        kept = joined.join(short.select("trial", "query_id"), ["trial", "query_id"], "left_anti")
-        joined = kept.unionByName(redone)
-    preds = NB.weighted_mean_targets(joined, ["trial", "query_id"])
-    scored = preds.join(v.select(F.col("vec_id").alias("query_id"), "y"), "query_id")
-    r2 = NB.distance_r2(scored, ["trial"])
-    return r2.select(F.col("trial").cast("int"), F.col("n").alias("n_test"), "r2")
+def repeated_holdout(v: DataFrame, trials: int = 100, test_size: float = 0.2,
+                     estimator: Estimator | None = None) -> DataFrame:
+    """Distance-R² of ``estimator`` over seeded hold-outs: ``(trial, n_test, r2)``.
+
+    The estimator, such as those of :mod:`orrery.models.regressors`, learns ``y`` from ``features`` and
+    its model adds ``pred``; it is fitted once per trial.  All estimators get the same splits.
+    Nearest neighbours, the default, share one search among all trials.  The models read their
+    rows when the result is computed."""
+    estimator = estimator or NeighborRegressor()
+    v = v.select("vec_id", "features", "y").checkpoint()
+    splits = trial_splits(v, trials, test_size).checkpoint()
+    if isinstance(estimator, NeighborRegressor):
+        near = holdout_neighbors(v, splits, estimator.getOrDefault("k"), metric=estimator.getOrDefault("metric"))
+        preds = NB.weighted_mean_targets(near, ["trial", "query_id"], estimator.weigh or estimator.getOrDefault("weights"))
+        scored = preds.join(v.select(F.col("vec_id").alias("query_id"), "y"), "query_id")
+    else:
+        rows = splits.join(v, "vec_id").cache()
+        parts = []
+        for trial in range(trials):
+            own = rows.where(F.col("trial") == trial)
+            model = estimator.fit(own.where(F.col("part") == "train"))
+            parts.append(model.transform(own.where(F.col("part") == "test")).select("trial", "y", "pred"))
+        scored = functools.reduce(DataFrame.unionByName, parts)
+    return NB.distance_r2(scored, ["trial"]).select(F.col("trial").cast("int"), F.col("n").alias("n_test"), "r2")
 
 
 def digit_tree_classifier_job(spark: SparkSession, data_dir: str, seed: int = DIGIT_SPLIT_SEED) -> DataFrame:
@@ -203,7 +209,8 @@ def linear_svr_job(spark: SparkSession, data_dir: str, c: float = 1.0, epsilon:
     return spark.createDataFrame(out, "dim int, term int, coef double")
 
 
-def holdout_neighbors(v: DataFrame, splits: DataFrame, k: int, list_size: int = 40) -> DataFrame:
+def holdout_neighbors(v: DataFrame, splits: DataFrame, k: int, list_size: int = 40,
+                      metric: str = "euclidean") -> DataFrame:
     """For every trial and test row, its ``k`` nearest training rows:
     ``(trial, query_id, neighbor_id, distance, y, _r)`` with ``_r`` the rank.
 
@@ -213,7 +220,7 @@ def holdout_neighbors(v: DataFrame, splits: DataFrame, k: int, list_size: int =
     exactly against that trial's training rows."""
     n = v.count()
     size = min(list_size, max(1, n - 1))
-    lists = NB.knn(v, v, size).cache()
+    lists = NB.knn(v, v, size, metric=metric).cache()
     test = splits.where(F.col("part") == "test").select("trial", F.col("vec_id").alias("query_id"))
     train_ids = splits.where(F.col("part") == "train").select("trial", F.col("vec_id").alias("neighbor_id"))
     cand = test.join(lists, "query_id").join(train_ids, ["trial", "neighbor_id"], "left_semi")
@@ -230,7 +237,7 @@ def holdout_neighbors(v: DataFrame, splits: DataFrame, k: int, list_size: int =
             trial_train = splits.where(F.col("part") == "train").join(short.select("trial").distinct(), "trial",
                                                                        "left_semi").join(v, "vec_id") \
                 .select("trial", "vec_id", "features")
-            redo = NB.knn(short_q, trial_train, k, group_col="trial", exclude_self=False) \
+            redo = NB.knn(short_q, trial_train, k, group_col="trial", exclude_self=False, metric=metric) \
                 .select(F.col("trial").cast("int").alias("trial"), "query_id", "neighbor_id", "distance",
                         F.col("rank").alias("_r"))
             near = near.join(short, ["trial", "query_id"], "left_anti").unionByName(redo)

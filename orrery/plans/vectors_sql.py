@@ -79,3 +79,39 @@ NESTED_SIZE_SAMPLES_SQL = _DRAWS_CTE.format(count="(SELECT n FROM n)") + """
 SELECT fraction, CAST(draw AS BIGINT) AS draw, vec_id
 FROM draws JOIN rows USING (r) JOIN fr ON draws.draw < fr.size
 """
+
+LABEL_DIGITS_SQL = """
+WITH pairs AS (
+  SELECT q.vec_id, q.label AS truth, t.vec_id AS voter, t.label,
+         list_distance(q.features, t.features) AS euclidean,
+         list_sum(list_transform(list_zip(q.features, t.features), lambda p: abs(p[1] - p[2]))) AS cityblock,
+         list_max(list_transform(list_zip(q.features, t.features), lambda p: abs(p[1] - p[2]))) AS chebyshev
+  FROM digit_vectors q JOIN digit_vectors t ON q.vec_id <> t.vec_id AND t.label IS NOT NULL
+), far AS (
+  SELECT vec_id, truth, voter, label, 1 AS m, euclidean AS d FROM pairs
+  UNION ALL SELECT vec_id, truth, voter, label, 2, cityblock FROM pairs
+  UNION ALL SELECT vec_id, truth, voter, label, 3, chebyshev FROM pairs
+), near AS (
+  SELECT *, row_number() OVER (PARTITION BY m, vec_id ORDER BY d, voter) AS r FROM far
+  QUALIFY r <= 9
+), settings AS (
+  SELECT m, k, w FROM range(1, 4) a(m), range(1, 10) b(k), range(2) c(w)
+), weighed AS (
+  SELECT s.m, s.k, s.w, vec_id, truth, label,
+         CASE WHEN s.w = 0 THEN 1.0 WHEN min(d) OVER (PARTITION BY s.m, s.k, s.w, vec_id) > 0 THEN 1 / d
+              WHEN d = 0 THEN 1.0 ELSE 0.0 END AS weight
+  FROM settings s JOIN near n ON n.m = s.m AND n.r <= s.k
+), votes AS (
+  SELECT m, k, w, vec_id, truth, label, sum(weight) AS weight FROM weighed GROUP BY ALL
+), winners AS (
+  SELECT m, k, w, vec_id, truth, label, weight / sum(weight) OVER (PARTITION BY m, k, w, vec_id) AS share
+  FROM votes QUALIFY row_number() OVER (PARTITION BY m, k, w, vec_id ORDER BY weight DESC, label) = 1
+), best AS (
+  SELECT s.m, s.k, s.w FROM settings s LEFT JOIN winners v ON (v.m, v.k, v.w) = (s.m, s.k, s.w)
+  GROUP BY ALL ORDER BY count_if(truth = label) DESC, s.m, s.k, s.w LIMIT 1
+)
+SELECT v.vec_id, n.label AS prediction, n.share
+FROM digit_vectors v CROSS JOIN best b
+LEFT JOIN winners n ON n.vec_id = v.vec_id AND (n.m, n.k, n.w) = (b.m, b.k, b.w)
+WHERE v.label IS NULL
+"""

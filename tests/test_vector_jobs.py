@@ -5,9 +5,12 @@ import math
 import os
 
 import numpy as np
+import pandas as pd
 import pytest
+from pyspark.ml.regression import DecisionTreeRegressor
 from pyspark.sql import functions as F
 
+from orrery.models.regressors import MultiOutputModel, MultiOutputRegressor, NeighborModel, NeighborRegressor
 from orrery.operators import neighbors as NB
 from orrery.operators import sampling as S
 from orrery.plans import vectors as J
@@ -19,6 +22,7 @@ CASES = [
     (J.nearest_vectors_job, Q.NEAREST_VECTORS_SQL),
     (J.knn_regressor_job, Q.KNN_REGRESSOR_SQL),
     (J.distance_r2_job, Q.DISTANCE_R2_SQL),
+    (J.label_digits_job, Q.LABEL_DIGITS_SQL),
 ]
 
 
@@ -37,6 +41,48 @@ def test_knn_small_blocks_equal_one_block(spark):
     assert sorted(one) == sorted(many)
 
 
+def _clustered(spark, rows=1200, clusters=12):
+    """Made-up vectors around far-apart centres; a third of them are copies of one vector."""
+    rng = np.random.default_rng(1)
+    x = rng.normal(scale=50, size=(clusters, 6))[rng.integers(0, clusters, rows)] + rng.normal(size=(rows, 6))
+    x[: rows // 3] = x[0]
+    return spark.createDataFrame([(i, v.tolist()) for i, v in enumerate(x)], "vec_id long, features array<double>"), x
+
+
+@pytest.mark.parametrize("metric", list(NB.METRICS))
+def test_pivot_index_equals_brute_force(spark, metric):
+    df, x = _clustered(spark)
+    length = NB.METRICS[metric][1]
+    want = []
+    for i, row in enumerate(x):
+        away = length(x - row)
+        away[i] = np.inf
+        want += [(i, int(n)) for n in np.lexsort((np.arange(len(x)), away))[:4]]
+    got = NB.knn(df.repartition(3), df, 4, block_rows=60, metric=metric).orderBy("query_id", "rank").collect()
+    assert [(r.query_id, r.neighbor_id) for r in got] == want
+
+
+def test_pivots_rule_out_far_cells(spark):
+    _, x = _clustered(spark)
+    pivots = np.unique(x, axis=0)[::40]
+    away = NB.METRICS["euclidean"][0](x, pivots)
+    home = away.argmin(axis=1)
+    ring = tuple(np.array([f(away[home == p, p]) for p in range(len(pivots))]) for f in (np.min, np.max))
+    reach = NB._cells_within_reach(pivots, {"": (np.arange(len(pivots)), *ring)}, "euclidean").func
+    visited = reach(pd.Series([""] * len(x)), pd.Series(list(x)), pd.Series(np.full(len(x), 3.0)))
+    assert all(p in cells for p, cells in zip(home, visited))
+    assert sum(map(len, visited)) < 0.4 * len(x) * len(pivots)
+
+
+def test_groups_without_candidates_and_small_groups(spark):
+    rows = [(g, i, [float(i % 7), float(i % 5)]) for g in "ab" for i in range(40)]
+    df = spark.createDataFrame(rows, "g string, vec_id long, features array<double>")
+    lone = spark.createDataFrame([("c", 1, [0.0, 0.0])], df.schema)
+    few = df.where("g = 'a' or vec_id < 2")
+    got = NB.knn(df.unionByName(lone), few, 3, group_col="g", block_rows=5).groupBy("g").count().collect()
+    assert {r.g: r["count"] for r in got} == {"a": 120, "b": 38 * 2 + 2}
+
+
 def test_distance_r2_golden(spark):
     df = spark.createDataFrame([([0.0, 0.0], [0.0, 0.5]), ([2.0, 0.0], [2.0, 0.5])],
                                "y array<double>, pred array<double>")
@@ -136,3 +182,38 @@ def test_samples_match_sql(spark, folder):
     for job, sql in ((J.train_test_split_job, Q.TRAIN_TEST_SPLIT_SQL), (J.bootstrap_sample_job, Q.BOOTSTRAP_SAMPLE_SQL),
                      (J.nested_size_samples_job, Q.NESTED_SIZE_SAMPLES_SQL)):
         assert_same_rows(spark_rows(job(spark, d)), duck_rows(con, sql))
+
+
+def test_saved_regressors_predict_the_same(spark, tmp_path):
+    d = os.path.join(data_root(), "sf0.01")
+    v = read_table(spark, d, "digit_vectors").withColumn("y", NB.stand_in_target())
+    train, rest = v.where("label is not null"), v.where("label is null")
+    regressors = {NeighborRegressor(k=3, metric="cityblock", weights="uniform"): NeighborModel,
+                  MultiOutputRegressor(DecisionTreeRegressor(maxDepth=3)): MultiOutputModel}
+    for i, (regressor, model_class) in enumerate(regressors.items()):
+        model = regressor.fit(train)
+        model.save(str(tmp_path / str(i)))
+        want = model.transform(rest).select("vec_id", "pred").orderBy("vec_id").collect()
+        assert len(want) == rest.count() and all(len(r.pred) == 2 for r in want)
+        assert model_class.load(str(tmp_path / str(i))).transform(rest).select("vec_id", "pred").orderBy("vec_id").collect() == want
+
+
+def test_weights_of_neighbours(spark):
+    near = spark.createDataFrame([(1, 7, 1.0, [0.0, 2.0, 1.0]), (1, 8, 3.0, [4.0, 2.0, 1.0]), (2, 7, 0.0, [1.0]), (2, 8, 1.0, [9.0])],
+                                 "query_id long, neighbor_id long, distance double, y array<double>")
+
+    def placed(weights):
+        return [r.pred for r in NB.weighted_mean_targets(near, ["query_id"], weights).orderBy("query_id").collect()]
+
+    assert placed("uniform") == [[2.0, 2.0, 1.0], [5.0]]
+    assert placed("distance") == [pytest.approx([1.0, 2.0, 1.0]), [1.0]]
+    assert placed(lambda d: d + 1) == [pytest.approx([16 / 6, 2.0, 1.0]), [pytest.approx(19 / 3)]]
+
+
+def test_holdouts_take_any_estimator(spark):
+    d = os.path.join(data_root(), "sf0.01")
+    tree = MultiOutputRegressor(DecisionTreeRegressor(maxDepth=4))
+    neighbours = J.repeated_holdout_job(spark, d, trials=2).collect()
+    scores = J.repeated_holdout_job(spark, d, trials=2, estimator=tree).collect()
+    assert sorted((r.trial, r.n_test) for r in scores) == sorted((r.trial, r.n_test) for r in neighbours)
+    assert all(0 < r.r2 < 1 for r in scores)
