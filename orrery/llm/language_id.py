@@ -10,6 +10,7 @@ from __future__ import annotations
 
 import base64
 import functools
+import itertools
 import os
 from collections import Counter
 from collections.abc import Callable, Iterable, Iterator
@@ -21,12 +22,14 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 UNKNOWN = "und"
-#: Longest piece, so that its bytes fit one machine word.
-PIECE_BYTES = 8
-#: Longer words are scored in slices of this many bytes.
-WORD_BYTES = 40
+#: Longer words are cut where no piece of the vocabulary crosses, which changes no sum.
+LONG_WORD = 40
+#: Bytes of words that are scored together.
+LATTICE_BYTES = 500_000
 #: Words whose scores one task remembers.
 MEMO_WORDS = 500_000
+#: Bytes of remembered words.
+MEMO_BYTES = 50_000_000
 #: Characters of text whose new words are scored together.
 GROUP_CHARS = 4_000_000
 
@@ -36,83 +39,116 @@ def default_vocabulary() -> str:
     return os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_multi_50k.tiktoken")
 
 
-@functools.lru_cache(maxsize=2)
-def piece_keys(path: str) -> np.ndarray:
-    """Sorted keys of the vocabulary's pieces of up to PIECE_BYTES bytes; it holds every single byte."""
-    with open(path, "rb") as lines:
-        pieces = [base64.b64decode(line.split()[0]) for line in lines]
-    return np.unique([_key(piece) for piece in pieces if len(piece) <= PIECE_BYTES])
+#: Factor of the pieces' 64-bit keys: the bytes are the digits of a number to this odd base.
+_KEY_BASE = 0x9E3779B97F4A7C15
+
 
+def piece_key(piece: bytes) -> int:
+    """64-bit key of a piece."""
+    return functools.reduce(lambda key, byte: (key * _KEY_BASE + byte + 1) % (1 << 64), piece, 0)
 
-def _key(piece: bytes) -> np.uint64:
-    """The piece's bytes as one number."""
-    return np.uint64(int.from_bytes(piece, "big"))
+
+@functools.lru_cache(maxsize=2)
+def read_pieces(path: str) -> tuple[np.ndarray, int]:
+    """Sorted keys of the vocabulary's pieces, which include every single byte, and the length of the longest."""
+    with open(path, "rb") as lines:
+        pieces = {base64.b64decode(line.split()[0]) for line in lines}
+    keys = np.unique(np.array([piece_key(piece) for piece in pieces], np.uint64))
+    if len(keys) < len(pieces):
+        raise ValueError(f"two pieces of {path} share a key")
+    return keys, max(map(len, pieces))
 
 
 def split_words(text: bytes | None) -> list[bytes]:
-    """Lower-cased words of a text, each led by a space as in the vocabulary, in slices of WORD_BYTES."""
-    words = (text or b"").lower().split()
-    if max(map(len, words), default=0) >= WORD_BYTES:
-        words = [word[at:at + WORD_BYTES - 1] for word in words for at in range(0, len(word), WORD_BYTES - 1)]
-    return words
+    """Lower-cased words of a text."""
+    return (text or b"").lower().split()
 
 
 class PieceModel:
-    """Piece probabilities of all languages, one column each."""
+    """Piece probabilities of all languages, one column each.  Sums run over logarithms, so none vanishes."""
 
     def __init__(self, path: str, probabilities: np.ndarray):
-        self.keys = piece_keys(path)
-        # one more row of zeros stands for what is not in the vocabulary
-        self.probabilities = np.vstack([probabilities, np.zeros(probabilities.shape[1])])
-
-    def _lattice(self, words: list[bytes]) -> Iterator[tuple[int, int, np.ndarray]]:
-        """For words of equal length: start, end and number of the piece there, for each word."""
-        letters = np.frombuffer(b"".join(words), np.uint8).reshape(len(words), -1).astype(np.uint64)
-        for end in range(1, letters.shape[1] + 1):
-            key = np.zeros(len(words), np.uint64)
-            for start in range(end - 1, max(-1, end - 1 - PIECE_BYTES), -1):
-                key = key | letters[:, start] << np.uint64(8 * (end - 1 - start))
-                place = np.minimum(np.searchsorted(self.keys, key), len(self.keys) - 1)
-                yield start, end, np.where(self.keys[place] == key, place, len(self.keys))
-
-    def _forward(self, pieces: list, size: int, length: int) -> np.ndarray:
-        reach = np.zeros((length + 1, size, self.probabilities.shape[1]))
-        reach[0] = 1.0
-        for start, end, piece in pieces:
-            reach[end] += reach[start] * self.probabilities[piece]
+        self.keys, self.longest = read_pieces(path)
+        # one more row stands for what is not in the vocabulary
+        with np.errstate(divide="ignore"):
+            self.logs = np.log(np.vstack([probabilities, np.zeros(probabilities.shape[1])]))
+
+    def _pieces(self, texts: list[bytes]) -> list[np.ndarray]:
+        """For texts of equal length, per length of piece from 1: the number of the piece at each start."""
+        letters = np.frombuffer(b"".join(texts), np.uint8).reshape(len(texts), -1).astype(np.uint64) + np.uint64(1)
+        key, found = np.zeros_like(letters), []
+        for size in range(1, min(self.longest, letters.shape[1]) + 1):
+            key = key[:, :letters.shape[1] - size + 1] * np.uint64(_KEY_BASE) + letters[:, size - 1:]
+            place = np.minimum(np.searchsorted(self.keys, key), len(self.keys) - 1)
+            found.append(np.where(self.keys[place] == key, place, len(self.keys)).astype(np.int32))
+        return found
+
+    def _cut(self, text: bytes) -> list[bytes]:
+        """Parts of a long text between which no piece reaches: its probability is the product of theirs."""
+        crossed = np.zeros(len(text) + 1, np.int64)
+        for size, numbers in enumerate(self._pieces([text]), 1):
+            starts = np.flatnonzero(numbers[0] < len(self.keys))
+            crossed[starts + 1] += 1
+            crossed[starts + size] -= 1
+        cuts = np.flatnonzero(np.cumsum(crossed) == 0).tolist()
+        return [text[a:b] for a, b in zip(cuts, cuts[1:])]
+
+    def _lattices(self, words: list[bytes]) -> Iterator[tuple[np.ndarray, int, list]]:
+        """Words led by a space as in the vocabulary, or their parts, in groups of equal length.
+
+        Each group has the places of its words, its length, and per end of a piece the starts and numbers.
+        """
+        parts = [(i, part) for i, word in enumerate(words)
+                 for part in (self._cut(b" " + word) if len(word) >= LONG_WORD else [b" " + word])]
+        parts.sort(key=lambda part: len(part[1]))
+        for length, group in itertools.groupby(parts, lambda part: len(part[1])):
+            while some := list(itertools.islice(group, max(1, LATTICE_BYTES // length))):
+                found = self._pieces([part for _, part in some])
+                used = [(numbers < len(self.keys)).any(axis=0) for numbers in found]
+                ends = [[(end - size, found[size - 1][:, end - size]) for size in range(1, min(end, len(found)) + 1)
+                         if used[size - 1][end - size]] for end in range(1, length + 1)]
+                yield np.array([i for i, _ in some]), length, ends
+
+    @staticmethod
+    def _forward(ends: list, logs: np.ndarray) -> list[np.ndarray]:
+        """Log-probability of each text up to each position, over all its segmentations."""
+        reach = [np.zeros((len(ends[0][0][1]), *logs.shape[1:]))]
+        for arriving in ends:
+            reach.append(_log_sum([reach[start] + logs[piece] for start, piece in arriving]))
         return reach
 
     def score(self, words: list[bytes]) -> np.ndarray:
         """Log-probability of each word in each language, over all its segmentations."""
-        scores = np.empty((len(words), self.probabilities.shape[1]))
-        for length, places, group in _by_length(words):
-            scores[places] = np.log(self._forward(self._lattice(group), len(group), length)[length])
+        scores = np.zeros((len(words), self.logs.shape[1]))
+        for places, _, ends in self._lattices(words):
+            np.add.at(scores, places, self._forward(ends, self.logs)[-1])
         return scores
 
     def expected_pieces(self, words: list[bytes], counts: np.ndarray, language: int) -> np.ndarray:
         """How often each piece is used in ``counts`` of ``words``, on average over their segmentations."""
         expected = np.zeros(len(self.keys) + 1)
-        column = self.probabilities[:, language]
-        for length, places, group in _by_length(words):
-            pieces = list(self._lattice(group))
-            reach = self._forward(pieces, len(group), length)[:, :, language]
-            rest = np.zeros_like(reach)
-            rest[length] = counts[places] / reach[length]
-            used = []
-            for start, end, piece in reversed(pieces):
-                through = column[piece] * rest[end]
-                rest[start] += through
-                used.append(reach[start] * through)
-            expected += np.bincount(np.concatenate([piece for _, _, piece in reversed(pieces)]),
-                                    np.concatenate(used), len(expected))
+        logs = self.logs[:, language]
+        for places, length, ends in self._lattices(words):
+            reach = self._forward(ends, logs)
+            leaving: list[list[np.ndarray]] = [[] for _ in range(length)]
+            rest = np.zeros(len(places))
+            for end in range(length, 0, -1):
+                if end < length:
+                    rest = _log_sum(leaving[end])
+                for start, piece in ends[end - 1]:
+                    through = logs[piece] + rest
+                    leaving[start].append(through)
+                    expected += np.bincount(piece, counts[places] * np.exp(reach[start] + through - reach[length]),
+                                            len(expected))
         return expected[:-1]
 
 
-def _by_length(words: list[bytes]) -> Iterator[tuple[int, np.ndarray, list[bytes]]]:
-    lengths = np.fromiter(map(len, words), np.int64, len(words)) + 1
-    for length in np.unique(lengths):
-        places = np.flatnonzero(lengths == length)
-        yield int(length), places, [b" " + words[i] for i in places]
+def _log_sum(terms: list[np.ndarray]) -> np.ndarray:
+    """Logarithm of the sum of numbers given by their logarithms, one of which at least is finite."""
+    if len(terms) == 1:
+        return terms[0]
+    top = functools.reduce(np.maximum, terms)
+    return top + np.log(sum(np.exp(term - top) for term in terms))
 
 
 class Languages(NamedTuple):
@@ -155,7 +191,8 @@ def fit_languages(labelled: DataFrame, text_col: str = "text", lang_col: str = "
     words = (_sample(texts, texts_per_language).mapInArrow(_count_words, "lang string, word binary, n long")
              .groupBy("lang", "word").agg(F.sum("n").alias("n")).checkpoint())
     names = sorted(row.lang for row in words.select("lang").distinct().collect())
-    model = Languages(path, names, np.full((len(piece_keys(path)), len(names)), 1 / len(piece_keys(path))))
+    n_pieces = len(read_pieces(path)[0])
+    model = Languages(path, names, np.full((n_pieces, len(names)), 1 / n_pieces))
     for _ in range(rounds if names else 0):
         used = np.full(model.probabilities.shape, 1e-2)
         rows = (words.mapInArrow(_expected_use(model), "language int, piece int, used double")
@@ -211,6 +248,7 @@ class _TextScorer:
 
     def _forget(self) -> None:
         self.place: dict[bytes, int] = {}
+        self.size = 0
         self.scores = np.empty((0, len(self.names)))
 
     def predict(self, texts: Iterable) -> Iterator[dict]:
@@ -225,10 +263,11 @@ class _TextScorer:
         yield from self._predict(group)
 
     def _predict(self, group: list[list[bytes] | None]) -> Iterator[dict]:
-        if len(self.place) > MEMO_WORDS:
+        if len(self.place) > MEMO_WORDS or self.size > MEMO_BYTES:
             self._forget()
         new = list({word for words in group if words for word in words}.difference(self.place))
         if new:
+            self.size += sum(map(len, new))
             self.place.update(zip(new, range(len(self.place), len(self.place) + len(new))))
             self.scores = np.vstack([self.scores, self.pieces.score(new)])
         for words in group:

@@ -20,8 +20,6 @@ from pyspark.sql import functions as F
 REPETITION_COSTS = (0, 1, 3)
 #: Cells of the seeded draw: the share of a set is met to within one cell, then refined.
 CELLS = 1 << 16
-#: Each pass fills what the last one left with documents no larger than the rest.
-DRAW_PASSES = 4
 
 
 def word_count(text: Column) -> Column:
@@ -149,13 +147,12 @@ def _draw(keyed: DataFrame, parts: dict[str, int]) -> dict[str, list[tuple[int,
 
     A pass takes whole cells while they fit.  The next one goes on from there
     with documents no larger than what is left, so that a long document at the
-    border does not spoil the total.  What remains in the end is less than a cell.
+    border does not spoil the total.  Each pass takes a cell at least; they end when none
+    fits, so what remains is less than a cell.
     """
     cuts: dict[str, list[tuple[int, int]]] = {key: [] for key in parts}
     left = {key: part for key, part in parts.items() if part}
-    for _ in range(DRAW_PASSES):
-        if not left:
-            break
+    while left:
         need = keyed.sparkSession.createDataFrame(
             [(key, words, cuts[key][-1][1] if cuts[key] else 0) for key, words in left.items()],
             "_set string, _left bigint, _from bigint")

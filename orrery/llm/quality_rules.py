@@ -8,6 +8,7 @@ labelling is decoded by dynamic programming, and a text is kept if enough of it
 from __future__ import annotations
 
 import re
+import zlib
 from typing import NamedTuple
 
 import numpy as np
@@ -148,11 +149,12 @@ def fit_labeller(texts: list[tuple[np.ndarray, int]], steps: int = 150, rate: fl
 
 
 def train_labeller(docs: DataFrame, labels: DataFrame, text_col: str = "text", id_col: str = "doc_id",
-                   good_col: str = "quality", texts_per_class: int = 1000, lines_per_text: int = 200) -> LineLabeller:
+                   good_col: str = "quality", texts_per_class: int = 1000, lines_per_run: int = 50) -> LineLabeller:
     """Fit the labeller on about ``texts_per_class`` good and as many bad texts.
 
     A text passes its own label on to its lines; what good and bad texts have in
-    common evens out.  ``lines_per_text`` bounds what a very long text adds.
+    common evens out.  A text of more than four times ``lines_per_run`` lines adds four runs of
+    that many lines, drawn from all of it.
     Rows without text or label are left out; without labels no line counts as content
     for sure, and ``content_share`` keeps every text.
     """
@@ -162,16 +164,29 @@ def train_labeller(docs: DataFrame, labels: DataFrame, text_col: str = "text", i
                        F.lit(0.0))
     drawn = labelled.where(F.pmod(F.xxhash64(id_col), F.lit(1 << 30)) < share * (1 << 30))
     rows = (docs.select(id_col, F.col(text_col).alias("text")).join(F.broadcast(drawn), id_col)
-            .select("good", _features_udf(lines_per_text)("text").alias("features")).collect())
-    return fit_labeller([(np.array(row.features).reshape(-1, N_FEATURES), int(row.good > 0)) for row in rows if row.features])
+            .select("good", F.explode(_runs_udf(lines_per_run)("text")).alias("features")).collect())
+    return fit_labeller([(np.array(row.features).reshape(-1, N_FEATURES), int(row.good > 0)) for row in rows])
 
 
-def _features_udf(lines_per_text: int):
-    def features(texts: pa.Array) -> pa.Array:
-        return pa.array([line_features(text_lines(text.as_py() or "")[:lines_per_text]).ravel() for text in texts],
-                        pa.list_(pa.float64()))
+def line_runs(text: str, lines_per_run: int, runs: int = 4) -> list[np.ndarray]:
+    """Features of a text's lines, or of ``runs`` stretches of a long text, spread by a hash of the text."""
+    features = line_features(text_lines(text))
+    if len(features) <= runs * lines_per_run:
+        return [features] if len(features) else []
+    blocks = len(features) // lines_per_run
+    drawn = np.random.default_rng(zlib.crc32(text.encode())).choice(blocks, runs, replace=False)
+    # the last block also stands for the lines left over
+    spare = len(features) - blocks * lines_per_run
+    starts = [int(block) * lines_per_run + (spare if block == blocks - 1 else 0) for block in sorted(drawn)]
+    return [features[start:start + lines_per_run] for start in starts]
 
-    return F.arrow_udf(features, "array<double>")
+
+def _runs_udf(lines_per_run: int):
+    def runs(texts: pa.Array) -> pa.Array:
+        return pa.array([[run.ravel() for run in line_runs(text.as_py() or "", lines_per_run)] for text in texts],
+                        pa.list_(pa.list_(pa.float64())))
+
+    return F.arrow_udf(runs, "array<array<double>>")
 
 
 def judge_text(text: Column, model: LineLabeller) -> Column:

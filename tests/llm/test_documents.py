@@ -188,7 +188,7 @@ def test_language_of_held_out_texts(spark):
 
 def test_word_score_sums_all_segmentations():
     path = language_id.default_vocabulary()
-    keys = language_id.piece_keys(path)
+    keys, _ = language_id.read_pieces(path)
     chances = np.random.default_rng(1).random((len(keys), 1)) / 10
     model = language_id.PieceModel(path, chances)
     chance = {int(key): p for key, p in zip(keys, chances[:, 0])}
@@ -196,10 +196,34 @@ def test_word_score_sums_all_segmentations():
     total = 0.0
     for cuts in itertools.product([0, 1], repeat=len(word) - 1):
         ends = [i + 1 for i, cut in enumerate(cuts) if cut] + [len(word)]
-        total += np.prod([chance.get(int.from_bytes(word[a:b], "big"), 0.0) for a, b in zip([0, *ends], ends)])
+        total += np.prod([chance.get(language_id.piece_key(word[a:b]), 0.0) for a, b in zip([0, *ends], ends)])
     assert model.score([word[1:]])[0, 0] == pytest.approx(np.log(total))
 
 
+def test_long_words_and_rare_characters_keep_all_segmentations(monkeypatch):
+    path = language_id.default_vocabulary()
+    n = len(language_id.read_pieces(path)[0])
+    model = language_id.PieceModel(path, np.random.default_rng(2).random((n, 2)) / n)
+    words = [text.encode() for text in ("international" * 9, "ꙮ𒀀𐎠" * 60, "漢字かな交じり文" * 30, "a" * 3000, "ab")]
+    counts = np.array([2.0, 1.0, 1.0, 3.0, 5.0])
+    cut = model.score(words), model.expected_pieces(words, counts, 1)
+    monkeypatch.setattr(language_id, "LONG_WORD", 10**9)
+    assert np.isfinite(cut[0]).all()
+    assert cut[0] == pytest.approx(model.score(words))
+    assert cut[1] == pytest.approx(model.expected_pieces(words, counts, 1))
+    # the pieces of a word add up to its bytes
+    sizes = {language_id.piece_key(bytes([byte])): 1 for byte in range(256)}
+    single = language_id.PieceModel(path, np.array([[1 / 256 if int(key) in sizes else 0.0] for key in language_id.read_pieces(path)[0]]))
+    assert single.expected_pieces(words, counts, 0).sum() == pytest.approx(((np.array(list(map(len, words))) + 1) * counts).sum())
+
+
+def test_rare_characters_do_not_turn_the_language(spark):
+    model = language_id.fit_languages(spark.createDataFrame(tongue_texts(1), "lang string, text string"), rounds=2)
+    texts = documents(spark, ["kora belu tami soreka ꙮ𒀀𐎠𐤀𐡀ꙮ𒀀𐎠𐤀𐡀ꙮ𒀀𐎠 luma kora", "ꙮ𒀀𐎠𐤀𐡀" * 400])
+    rows = [r.p for r in texts.select(language_id.predict_language(F.col("text"), model).alias("p")).collect()]
+    assert rows[0].lang == "aa" and all(0 <= row.score <= 1 for row in rows)
+
+
 def test_perplexity_model(spark):
     texts = [text for lang, text in tongue_texts(3, 120) if lang == "aa"]
     docs = documents(spark, texts + ["#q$x &&& zz!! |" * 5] * 3 + ODD_TEXTS)
@@ -266,3 +290,23 @@ def test_labeller_tells_boilerplate(spark):
     assert quality_rules.train_labeller(docs, labels.limit(0)).weights.any() == 0
 
 
+def test_long_texts_train_with_lines_from_all_over():
+    short = "\n".join(f"line {i}." for i in range(40))
+    assert [len(run) for run in quality_rules.line_runs(short, 10)] == [40] and quality_rules.line_runs(" ", 10) == []
+    seen = set()
+    for seed in range(60):
+        # the first half are sentences, the second half shouts
+        text = "\n".join([f"text {seed} has its own line {i}." for i in range(500)] + [f"BUY {seed} NOW {i}" for i in range(503)])
+        runs = quality_rules.line_runs(text, 10)
+        assert [len(run) for run in runs] == [10] * 4
+        seen |= {bool(run[-1, 3]) for run in runs}
+    assert seen == {True, False}
+
+
+def test_draw_goes_on_until_no_document_fits(spark):
+    sizes = [2 ** i for i in range(12)] * 2
+    sized = spark.createDataFrame([(i, ["a"], size) for i, size in enumerate(sizes)], "doc_id long, sources array<string>, size long")
+    for target in (1, 777, 4095, 5000, 8190):
+        rows = mixing.add_copies(sized, mixing.plan_mix(sized, {"a": float(target)})).collect()
+        left = target - sum(row["size"] * row.copies for row in rows)
+        assert left >= 0 and not any(row["size"] <= left and row.copies == 0 for row in rows)
