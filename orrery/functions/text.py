@@ -44,6 +44,17 @@ def corpus_tokens(text) -> Column:
     return F.split(t, " ")
 
 
+def space_tokens(text) -> Column:
+    """The parts of a text between single spaces, empty ones included."""
+    return F.split(_c(text), " ")
+
+
+def line_tokens(text) -> Column:
+    """The same with line breaks as spaces, blank lines (one pass, left to right) counting as one break."""
+    t = F.replace(_c(text), F.lit("\n\n"), F.lit("\n"))
+    return F.split(F.replace(t, F.lit("\n"), F.lit(" ")), " ")
+
+
 def prompt_tokens(text) -> Column:
     """Word tokens of a prompt, the way generation reads them.
 

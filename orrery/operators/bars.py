@@ -264,3 +264,18 @@ def download_plan(instruments: DataFrame, bars: DataFrame) -> DataFrame:
                     (F.col("end") - F.col("start") + 1).cast("bigint").alias("n_days"))
             .withColumns({"period1": F.unix_date("start_date").cast("bigint") * 86400,
                           "period2": (F.unix_date("end_date").cast("bigint") + 1) * 86400}))
+
+
+def returns_after(bars: DataFrame, events: DataFrame, day_col: str = "day", spans: tuple[int, ...] = (1, 5, 20)) -> DataFrame:
+    """``events`` with ``h`` and ``ret``: the return over ``h`` bars from the symbol's last bar before the event's day.
+
+    A bar is the base of the days up to and with the next bar's, so bars and events meet by symbol and
+    day in a plain join.  Events without a base, and spans that reach past the last bar, give no row."""
+    order = Window.partitionBy("symbol").orderBy("bar_date")
+    ahead = F.array(*(F.struct(F.lit(h).alias("h"), (F.lead("close", h).over(order) / F.col("close") - 1).alias("ret"))
+                      for h in spans))
+    based = (bars.select("symbol", "bar_date", F.lead("bar_date").over(order).alias("_next"), ahead.alias("_ahead"))
+             .where(F.col("_next").isNotNull())
+             .select("symbol", F.explode(F.sequence(F.date_add("bar_date", 1), F.col("_next"))).alias(day_col), "_ahead"))
+    return (events.join(based, ["symbol", day_col]).select(*events.columns, F.inline("_ahead"))
+            .where(F.col("ret").isNotNull()))

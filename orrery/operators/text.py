@@ -102,6 +102,33 @@ def non_letter_chars(docs: DataFrame) -> DataFrame:
             .select("ch", F.ascii("ch").cast("int").alias("code_point"), "freq"))
 
 
+#: Ways to split a text before training, by name.
+TOKENIZERS = {"characters": TX.chars, "spaces": TX.space_tokens, "lines": TX.line_tokens, "words": TX.corpus_tokens}
+
+
+def compare_tokenizers(docs: DataFrame, prompts: DataFrame) -> DataFrame:
+    """Per tokeniser: tokens, different ones and one-off ones of the corpus, and the share of the prompts'
+    tokens that the corpus lacks (null without prompt tokens).
+
+    Each text is read once for all tokenisers, and tokens are counted before they are shuffled."""
+    def tokens(texts: DataFrame, col: str, known: int) -> DataFrame:
+        split = F.array(*(F.struct(F.lit(name).alias("method"), tokenize(col).alias("tokens"))
+                          for name, tokenize in TOKENIZERS.items()))
+        return (texts.where(F.col(col).isNotNull()).select(F.inline(split))
+                .select("method", F.explode("tokens").alias("token"), F.lit(known).alias("known")))
+
+    counts = (tokens(docs, "text", 1).unionByName(tokens(prompts, "prompt", 0)).groupBy("method", "token")
+              .agg(F.sum("known").alias("n"), F.sum(1 - F.col("known")).alias("asked")))
+    found = counts.groupBy("method").agg(
+        F.sum("n").alias("n_tokens"), F.count_if(F.col("n") > 0).alias("n_distinct"),
+        F.count_if(F.col("n") == 1).alias("n_once"),
+        F.try_divide(F.sum(F.when(F.col("n") == 0, F.col("asked")).otherwise(0)), F.sum("asked")).alias("unknown_share"))
+    methods = docs.sparkSession.createDataFrame([(name,) for name in TOKENIZERS], "method string")
+    return (methods.join(found, "method", "left")
+            .select("method", *(F.coalesce(c, F.lit(0)).cast("long").alias(c) for c in ("n_tokens", "n_distinct", "n_once")),
+                    "unknown_share"))
+
+
 # --------------------------------------------------------------- id lookups
 def encode_positions(units: DataFrame, vocab: DataFrame, keys: list[str]) -> DataFrame:
     """Attach ``token_id`` to rows ``(*keys, pos, token)`` by a salted join; unknown tokens get null."""

@@ -164,3 +164,8 @@ def generate_text_job(spark: SparkSession, data_dir: str, seed: int = 0, n: int
     char_text = F.concat(F.col("prompt"), F.array_join("gen", ""))
     return out.select("prompt_id", F.col("gen").alias("tokens"),
                       F.when(F.col("unit") == "word", word_text).otherwise(char_text).alias("text"))
+
+
+def compare_tokenizers_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Four ways to split text, compared by vocabulary and by how much of the prompts it lacks."""
+    return T.compare_tokenizers(read_table(spark, data_dir, "corpus_docs"), read_table(spark, data_dir, "prompts"))

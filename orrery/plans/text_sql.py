@@ -204,3 +204,22 @@ DECODE_SEQUENCES_SQL = _EXAMPLE_POSITIONS_CTE + f"""
 SELECT doc_id, CAST(pos AS INTEGER) AS pos, {_detok("array_to_string(tokens[pos + 1: pos + 11], ' ')")} AS text
 FROM ex
 """
+
+_LINES = "string_split(replace(replace(text, chr(10) || chr(10), chr(10)), chr(10), ' '), ' ')"
+
+COMPARE_TOKENIZERS_SQL = f"""
+WITH texts AS (
+  SELECT text, true AS known FROM corpus_docs WHERE text IS NOT NULL
+  UNION ALL SELECT prompt, false FROM prompts WHERE prompt IS NOT NULL
+), tokens AS (
+  SELECT 'characters' AS method, unnest({CHARS}) AS token, known FROM texts
+  UNION ALL SELECT 'spaces', unnest(string_split(text, ' ')), known FROM texts
+  UNION ALL SELECT 'lines', unnest({_LINES}), known FROM texts
+  UNION ALL SELECT 'words', unnest({CORPUS_TOKENS}), known FROM texts
+), counts AS (
+  SELECT method, token, count_if(known) AS n, count_if(NOT known) AS asked FROM tokens GROUP BY ALL
+)
+SELECT method, sum(n)::BIGINT AS n_tokens, count_if(n > 0)::BIGINT AS n_distinct, count_if(n = 1)::BIGINT AS n_once,
+       coalesce(sum(asked) FILTER (n = 0), 0) / nullif(sum(asked), 0) AS unknown_share
+FROM counts GROUP BY method
+"""

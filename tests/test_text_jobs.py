@@ -20,6 +20,7 @@ CASES = [
     (J.char_sequence_examples_job, Q.CHAR_SEQUENCE_EXAMPLES_SQL),
     (J.tokenize_prompts_job, Q.TOKENIZE_PROMPTS_SQL),
     (J.pad_prompt_context_job, Q.PAD_PROMPT_CONTEXT_SQL),
+    (J.compare_tokenizers_job, Q.COMPARE_TOKENIZERS_SQL),
     (J.ngram_model_job, Q.NGRAM_MODEL_SQL),
     (J.ngram_cross_entropy_job, Q.NGRAM_CROSS_ENTROPY_SQL),
 ]
