@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from orrery.operators import bars as B
 from orrery.operators import ticks as K
+from orrery.operators.correlations import return_correlations
 from orrery.session import run_folder
 from orrery.sources import csv_io
 from orrery.sources.tables import read_table
@@ -189,7 +190,7 @@ def symbol_returns_panel_job(spark: SparkSession, data_dir: str, symbols: list[s
 
 def return_correlations_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """How closely the daily returns of every two symbols move together."""
-    return B.return_correlations(B.returns_panel(clean_daily_bars(spark, data_dir)))
+    return return_correlations(B.returns_panel(clean_daily_bars(spark, data_dir)))
 
 
 def tick_session_bars_job(spark: SparkSession, data_dir: str) -> DataFrame:
