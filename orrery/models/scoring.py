@@ -38,9 +38,12 @@ def next_token_distributions(examples: DataFrame, make_predict_fn: Callable, len
     """Score word examples ``(doc_id, pos, context, target)`` with a next-token
     model: ``(doc_id, pos, target, top_ids, top_probs, target_prob)``, where
     ``target_prob`` is the probability given to the true next token when it is
-    among the model's top ids."""
-    scored = score_batches(examples.withColumn("_ctx", F.col("context").cast("array<float>")),
-                           make_predict_fn, "_ctx", length, batch_size=batch_size)
+    among the model's top ids.
+
+    Spark keeps the input row of each example while Python scores it, and spills what does not fit.  An example
+    cut from a longer array would keep all of that array, so each is first copied into a row of its own."""
+    own = F.array(F.struct("doc_id", "pos", "target", F.col("context").cast("array<float>").alias("_ctx")))
+    scored = score_batches(examples.select(F.inline(own)), make_predict_fn, "_ctx", length, batch_size=batch_size)
     hit = F.array_position(F.col("scored.top_ids"), F.col("target"))
     target_prob: Column = F.when(hit > 0, F.element_at(F.col("scored.top_probs"), hit.cast("int")))
     return scored.select("doc_id", "pos", "target", F.col("scored.top_ids").alias("top_ids"),
