@@ -4,9 +4,11 @@ import os
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from orrery.functions import text as TX
 from orrery.models.svr import svr_objective
+from orrery.operators import bars
 from orrery.plans import market, pages, text, vectors
 from orrery.sources.tables import read_table
 from tests.support import data_root
@@ -72,6 +74,13 @@ def test_replicated_features(spark):
     assert copies.drop("copy").distinct().exceptAll(features.distinct()).count() == 0
 
 
+def test_copies_are_made_by_many_tasks(spark):
+    copies = bars.replicate(spark.range(1000).coalesce(1), 3).withColumn("task", F.spark_partition_id())
+    rows = [r["count"] for r in copies.groupBy("task").count().collect()]
+    assert sum(rows) == 8000
+    assert max(rows) <= 8000 / 4
+
+
 def test_major_holders_are_the_cells_of_the_first_table(spark):
     cells = pages.holder_tables_job(spark, folder()).where("table_no = 0").toPandas()
     expected = {}
