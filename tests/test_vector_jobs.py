@@ -62,6 +62,21 @@ def test_pivot_index_equals_brute_force(spark, metric):
     assert [(r.query_id, r.neighbor_id) for r in got] == want
 
 
+def test_queries_meet_their_cells_without_arrow_conversion(spark):
+    settings = ["spark.sql.execution.arrow.pyspark.enabled", "spark.sql.adaptive.coalescePartitions.enabled"]
+    rows = np.random.default_rng(2).normal(size=(600, 6)).tolist()
+    df = spark.createDataFrame(list(enumerate(rows)), "vec_id long, features array<double>")
+    before = {name: spark.conf.get(name) for name in settings}
+    for name in settings:
+        spark.conf.set(name, "false")
+    try:
+        whole, cells = (sorted(NB.knn(df, df, 5, block_rows=size).collect()) for size in (10000, 60))
+    finally:
+        for name, value in before.items():
+            spark.conf.set(name, value)
+    assert cells == whole
+
+
 def test_pivots_rule_out_far_cells(spark):
     _, x = _clustered(spark)
     pivots = np.unique(x, axis=0)[::40]
