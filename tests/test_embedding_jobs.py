@@ -1,7 +1,11 @@
 """Neighbour affinities and the layout: sums, symmetry, perplexity, KL falls."""
 
 import os
+import tracemalloc
+from types import SimpleNamespace
 
+import numpy as np
+import pandas as pd
 import pytest
 
 from orrery.models import tsne as TS
@@ -28,6 +32,21 @@ def test_layout_lowers_kl(spark):
     assert done.count() == pts.count()
 
 
+def test_forces_match_all_pairs_in_little_memory():
+    y = np.random.default_rng(0).normal(size=(3000, 2))
+    rows = pd.DataFrame({"idx": range(3000), "js": [[(i + 1) % 3000] for i in range(3000)], "ps": [[1.0]] * 3000})
+    tracemalloc.start()
+    found = next(TS._forces(SimpleNamespace(value=y))([rows]))
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert peak < 20e6
+    for i in (0, 1234, 2999):
+        away = y[i] - y
+        q = 1.0 / (1.0 + (away ** 2).sum(axis=1))
+        assert found.loc[i, ["rx", "ry"]].tolist() == pytest.approx((q[:, None] ** 2 * away).sum(axis=0), rel=1e-9, abs=1e-9)
+        assert found.loc[i, "z"] == pytest.approx(q.sum() - 1.0)
+
+
 def test_reusable_embedding_places_every_row(spark):
     d = os.path.join(data_root(), "sf0.01")
     out = J.reusable_embedding_job(spark, d, n_iter=30)
