@@ -7,7 +7,8 @@ import pytest
 from pyspark.sql import functions as F
 
 from orrery.functions import text as TX
-from orrery.models.svr import svr_objective
+from orrery.models import supervised
+from orrery.models.svr import fit_linear_svr_many, svr_objective
 from orrery.operators import bars
 from orrery.plans import market, pages, text, vectors
 from orrery.sources.tables import read_table
@@ -53,6 +54,25 @@ def test_sweep_agrees_with_repeated_holdout(spark):
     assert swept["svr", 1e5].mean_r2 == pytest.approx(swept["svr", 10.0].mean_r2, abs=1e-3)
 
 
+def test_a_tree_cut_at_a_depth_is_the_tree_grown_to_it(spark, tmp_path):
+    x = np.random.default_rng(4).normal(size=(300, 3))
+    rows = spark.createDataFrame([(row.tolist(), [float(row[0] * row[1])]) for row in x], "features array<double>, y array<double>")
+    data = supervised.with_vector(rows).cache()
+    nodes = supervised.tree_nodes(supervised.fit_tree_regressors(data, 1)[0], str(tmp_path / "tree"))
+    for depth, cut in zip([1, 4, 30], supervised.predict_at_depths(nodes, x, [1, 4, 30])):
+        grown = supervised.predict_dims(supervised.fit_tree_regressors(data, 1, depth), data, ["features"]).collect()
+        assert {tuple(row.features): row.pred[0] for row in grown} == pytest.approx(dict(zip(map(tuple, x.tolist()), cut)))
+
+
+def test_svr_problems_may_share_weights(spark):
+    x = np.random.default_rng(5).normal(size=(80, 2))
+    rows = [(row.tolist(), [float(row[0]), float(row[1] - row[0])], [float(i % 4 > 0), 1.0]) for i, row in enumerate(x)]
+    schema = "x array<double>, y array<double>, w array<double>"
+    shared = fit_linear_svr_many(spark.createDataFrame(rows, schema), [1.0] * 3, [0.1] * 3, [0, 1, 0], weight_of=[0, 0, 1])
+    own = [(a, b, [w[0], w[0], w[1]]) for a, b, w in rows]
+    assert shared == pytest.approx(fit_linear_svr_many(spark.createDataFrame(own, schema), [1.0] * 3, [0.1] * 3, [0, 1, 0]), abs=1e-6)
+
+
 def test_direction_tree_and_its_confidence(spark):
     rows = market.direction_tree_job(spark, folder()).toPandas()
     assert ((rows.prediction == 1.0) == (rows.prob_up > 0.5)).all()
