@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from orrery.models.regressors import MultiOutputModel, MultiOutputRegressor, NeighborModel, NeighborRegressor
 from orrery.operators import neighbors as NB
 from orrery.operators import sampling as S
+from orrery.operators import voting as VT
 from orrery.plans import vectors as J
 from orrery.plans import vectors_sql as Q
 from orrery.sources.tables import read_table
@@ -62,6 +63,28 @@ def test_pivot_index_equals_brute_force(spark, metric):
     assert [(r.query_id, r.neighbor_id) for r in got] == want
 
 
+@pytest.mark.parametrize("metric", list(NB.METRICS))
+@pytest.mark.parametrize("spread", [1e-9, 1.0, 1e9])
+def test_cheap_distances_lose_no_neighbour(metric, spread):
+    rng = np.random.default_rng(5)
+    x = 7.0 + spread * np.concatenate([rng.normal(size=(900, 9)), rng.integers(0, 3, (300, 9))])
+    rows = pd.DataFrame({"grp": "", "cell": 0, "part": 0, "qid": np.arange(len(x)), "qf": list(x), "bound": np.nan})
+    found = NB._nearest_of_cell(6, True, metric)(rows, pd.DataFrame({"cid": np.arange(len(x)), "cf": list(x)}))
+    for i, near in enumerate(found["near"]):
+        away = NB.METRICS[metric][1](x - x[i])
+        away[i] = np.inf
+        assert [n["neighbor_id"] for n in near] == np.lexsort((np.arange(len(x)), away))[:6].tolist()
+
+
+def test_votes_of_all_settings_are_counted_together():
+    """A row costs a few array operations, however many settings vote; zero distances outweigh all others."""
+    winners, shares = VT._count_votes(np.array([[1.0, 2.0, 4.0], [0.0, 0.0, 1.0], [np.inf] * 3]),
+                                      np.array([[5.0, 3.0, 3.0], [2.0, 1.0, 1.0], [np.nan] * 3]))
+    assert winners[:2].tolist() == [[5, 5, 3, 5, 3, 5], [2, 2, 1, 1, 1, 1]]
+    assert shares[:2].tolist() == [[1, 1, 0.5, 1 / 1.5, 2 / 3, 1 / 1.75], [1, 1, 0.5, 0.5, 2 / 3, 0.5]]
+    assert np.isnan(winners[2]).all() and np.isnan(shares[2]).all()
+
+
 def test_queries_meet_their_cells_without_arrow_conversion(spark):
     settings = ["spark.sql.execution.arrow.pyspark.enabled", "spark.sql.adaptive.coalescePartitions.enabled"]
     rows = np.random.default_rng(2).normal(size=(600, 6)).tolist()
