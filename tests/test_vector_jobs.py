@@ -156,6 +156,20 @@ def test_sampling_laws(spark):
     assert S.holdout_count(70000, 0.2) == 14000
 
 
+def test_one_list_of_neighbours_serves_all_trials_of_a_row(spark):
+    """Also over more trials than a whole number has bits, and where lists are too short."""
+    v = read_table(spark, os.path.join(data_root(), "sf0.001"), "digit_vectors").withColumn("y", NB.stand_in_target()).cache()
+    splits = J.trial_splits(v, 66, 0.2).cache()
+    x = {r.vec_id: np.array(r.features) for r in v.collect()}
+    parts = {(r.trial, r.vec_id): r.part for r in splits.collect()}
+    for size in (6, 40):
+        got = {(r.trial, r.query_id): [n.neighbor_id for n in r.near] for r in J.holdout_neighbors(v, splits, 3, size).collect()}
+        assert set(got) == {key for key, part in parts.items() if part == "test"}
+        for trial, query in [key for key in got if key[0] in (0, 62, 63, 65)]:
+            train = [i for i in x if parts[trial, i] == "train"]
+            assert got[trial, query] == sorted(train, key=lambda i: (np.sqrt(((x[i] - x[query]) ** 2).sum()), i))[:3]
+
+
 def test_repeated_holdout_brute_force(spark):
     d = os.path.join(data_root(), "sf0.01")
     got = {r.trial: (r.n_test, r.r2) for r in J.repeated_holdout_job(spark, d, trials=4).collect()}
