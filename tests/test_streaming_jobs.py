@@ -97,6 +97,15 @@ def test_merge_bar_reloads_is_idempotent(spark):
     assert sorted(again) == sorted(want)
 
 
+def test_a_small_reload_does_not_rewrite_the_bar_table(spark, tmp_path):
+    bars = read_table(spark, os.path.join(data_root(), "sf0.01"), "daily_bars").where("loaded_at < '2024-01-04'").cache()
+    late = bars.limit(3).withColumn("loaded_at", F.lit("2030-01-01 05:00:00").cast("timestamp")).withColumn("open", F.lit(1.5))
+    late = late.dropDuplicates(["symbol", "bar_date"]).cache()
+    merged = M.merge_bar_reloads(bars.unionByName(late), str(tmp_path)).where("open = 1.5").count()
+    newest = max((tmp_path / "bars").glob("version=*"), key=lambda path: int(path.name.partition("=")[2]))
+    assert merged == late.count() == spark.read.parquet(str(newest)).count()
+
+
 def test_daily_bars_stream_restart_emits_each_day_once(spark):
     folder, land_rest, _ = _land_in_pieces(spark, "trade_ticks", "received_at", 5, "trade_ticks", first=2)
     out = tempfile.mkdtemp(prefix="run-", dir="/tmp")
